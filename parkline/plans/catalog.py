@@ -1,0 +1,27 @@
+"""Jobs that have an independent SQL statement of their rule, for cross-checking in tests."""
+
+from __future__ import annotations
+
+from ..operators import attendance, closures, promotions, rides
+from . import reports
+
+SQL_CHECKED = {
+    "attendance_report": (reports.attendance_report, attendance.ATTENDANCE_REPORT_SQL),
+    "attendance_summary": (reports.attendance_summary, attendance.ATTENDANCE_SUMMARY_SQL),
+    "daily_visitor_rollup": (reports.daily_visitor_rollup, attendance.DAILY_VISITOR_ROLLUP_SQL),
+    "periodic_spikes": (reports.periodic_spikes, attendance.PERIODIC_SPIKES_SQL),
+    "ride_run_rollup": (reports.ride_run_rollup, rides.RIDE_RUN_ROLLUP_SQL),
+    "ride_popularity_report": (reports.ride_popularity_report, rides.RIDE_POPULARITY_SQL),
+    "ride_totals": (reports.ride_totals, rides.RIDE_TOTALS_SQL),
+    "ride_daily_log": (reports.ride_daily_log, rides.RIDE_DAILY_LOG_SQL),
+    "retire_closed_rides": (reports.retire_closed_rides, rides.RETIRE_CLOSED_RIDES_SQL),
+    "closure_impact_report": (reports.closure_impact_report, closures.CLOSURE_IMPACT_REPORT_SQL),
+    "closure_impact_totals": (reports.closure_impact_totals, closures.CLOSURE_IMPACT_TOTALS_SQL),
+    "closure_loss_by_type": (reports.closure_loss_by_type, closures.CLOSURE_LOSS_BY_TYPE_SQL),
+    "demand_factors": (reports.demand_factors, closures.DEMAND_FACTORS_SQL),
+    "daily_scorecard": (reports.daily_scorecard, closures.DAILY_SCORECARD_SQL),
+    "best_promotion": (reports.best_promotion, promotions.BEST_PROMOTION_SQL),
+    "promotion_calendar": (reports.promotion_calendar, promotions.PROMOTION_CALENDAR_SQL),
+    "promotion_summary": (reports.promotion_summary, promotions.PROMOTION_SUMMARY_SQL),
+    "upcoming_promotions": (reports.upcoming_promotions, promotions.UPCOMING_PROMOTIONS_SQL),
+}

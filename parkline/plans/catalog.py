@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from ..operators import attendance, closures, promotions, rides
+from ..operators import attendance, closures, listings, members, promotions, rides
+from . import listings as listing_jobs
+from . import members as member_jobs
 from . import reports
 
 SQL_CHECKED = {
@@ -24,4 +26,30 @@ SQL_CHECKED = {
     "promotion_calendar": (reports.promotion_calendar, promotions.PROMOTION_CALENDAR_SQL),
     "promotion_summary": (reports.promotion_summary, promotions.PROMOTION_SUMMARY_SQL),
     "upcoming_promotions": (reports.upcoming_promotions, promotions.UPCOMING_PROMOTIONS_SQL),
+    "ride_directory": (listing_jobs.ride_directory, listings.RIDE_DIRECTORY_SQL),
+    "ride_summary": (listing_jobs.ride_summary, listings.RIDE_SUMMARY_SQL),
+    "employee_directory": (listing_jobs.employee_directory, listings.EMPLOYEE_DIRECTORY_SQL),
+    "employee_summary": (listing_jobs.employee_summary, listings.EMPLOYEE_SUMMARY_SQL),
+    "location_directory": (listing_jobs.location_directory, listings.LOCATION_DIRECTORY_SQL),
+    "location_summary": (listing_jobs.location_summary, listings.LOCATION_SUMMARY_SQL),
+    "location_overview": (listing_jobs.location_overview, listings.LOCATION_OVERVIEW_SQL),
+    "weather_log": (listing_jobs.weather_log, listings.WEATHER_LOG_SQL),
+    "weather_summary": (listing_jobs.weather_summary, listings.WEATHER_SUMMARY_SQL),
+    "facet_values": (listing_jobs.facet_values, listings.FACET_VALUES_SQL),
+    "price_list": (listing_jobs.price_list, listings.PRICE_LIST_SQL),
+    "role_scope": (listing_jobs.role_scope, listings.ROLE_SCOPE_SQL),
+    "eligible_staff": (listing_jobs.eligible_staff, listings.ELIGIBLE_STAFF_SQL),
+    "household_search": (member_jobs.household_search, members.HOUSEHOLD_SEARCH_SQL),
+    "gate_member_search": (member_jobs.gate_member_search, members.GATE_MEMBER_SEARCH_SQL),
+    "household_roster": (member_jobs.household_roster, members.HOUSEHOLD_ROSTER_SQL),
+    "household_visit_history": (member_jobs.household_visit_history, members.HOUSEHOLD_VISIT_HISTORY_SQL),
+    "member_activity": (member_jobs.member_activity, members.MEMBER_ACTIVITY_SQL),
+    "member_directory": (member_jobs.member_directory, members.MEMBER_DIRECTORY_SQL),
+    "member_summary": (member_jobs.member_summary, members.MEMBER_SUMMARY_SQL),
+    "clean_contacts": (member_jobs.clean_contacts, members.CLEAN_CONTACTS_SQL),
+    "masked_export": (member_jobs.masked_export, members.MASKED_EXPORT_SQL),
+    "lookup_records": (member_jobs.lookup_records, members.LOOKUP_RECORDS_SQL),
+    "renewal_quotes": (member_jobs.renewal_quotes, members.RENEWAL_QUOTES_SQL),
+    "visit_detail_log": (member_jobs.visit_detail_log, members.VISIT_DETAIL_LOG_SQL),
+    "active_weather_alerts": (member_jobs.active_weather_alerts, members.ACTIVE_WEATHER_ALERTS_SQL),
 }

@@ -36,6 +36,6 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position")
     ).select("_pid", "_offset")
     return (
         ranked.join(F.broadcast(offsets), "_pid")
-        .withColumn(name, (F.col("_offset") + F.bitwise_and(F.col("_mid"), F.lit(_LOW_BITS)) + 1).cast("int"))
+        .withColumn(name, (F.col("_offset") + F.col("_mid").bitwiseAND(F.lit(_LOW_BITS)) + 1).cast("int"))
         .drop("_pid", "_mid", "_offset")
     )

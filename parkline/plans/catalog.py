@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from ..operators import attendance, closures, listings, members, promotions, rides
+from ..operators import attendance, closures, listings, maintenance, members, promotions, quality, rides
 from . import listings as listing_jobs
+from . import maintenance as maintenance_jobs
 from . import members as member_jobs
+from . import quality as quality_jobs
 from . import reports
 
 SQL_CHECKED = {
@@ -52,4 +54,17 @@ SQL_CHECKED = {
     "renewal_quotes": (member_jobs.renewal_quotes, members.RENEWAL_QUOTES_SQL),
     "visit_detail_log": (member_jobs.visit_detail_log, members.VISIT_DETAIL_LOG_SQL),
     "active_weather_alerts": (member_jobs.active_weather_alerts, members.ACTIVE_WEATHER_ALERTS_SQL),
+    "maintenance_report": (maintenance_jobs.maintenance_report, maintenance.MAINTENANCE_REPORT_SQL),
+    "maintenance_kpis": (maintenance_jobs.maintenance_kpis, maintenance.MAINTENANCE_KPIS_SQL),
+    "maintenance_by_type": (maintenance_jobs.maintenance_by_type, maintenance.MAINTENANCE_BY_TYPE_SQL),
+    "maintenance_timeline": (maintenance_jobs.maintenance_timeline, maintenance.MAINTENANCE_TIMELINE_SQL),
+    "maintenance_history": (maintenance_jobs.maintenance_history, maintenance.MAINTENANCE_HISTORY_SQL),
+    "pending_reassignments": (maintenance_jobs.pending_reassignments, maintenance.PENDING_REASSIGNMENTS_SQL),
+    "assign_work_orders": (maintenance_jobs.assign_work_orders, maintenance.ASSIGN_WORK_ORDERS_SQL),
+    "check_constraints": (quality_jobs.check_constraints, quality.CHECK_CONSTRAINTS_SQL),
+    "check_unique": (quality_jobs.check_unique, quality.CHECK_UNIQUE_SQL),
+    "check_foreign_keys": (quality_jobs.check_foreign_keys, quality.CHECK_FOREIGN_KEYS_SQL),
+    "check_business_rules": (quality_jobs.check_business_rules, quality.CHECK_BUSINESS_RULES_SQL),
+    "ingest_visits": (quality_jobs.ingest_visits, quality.INGEST_VISITS_SQL),
+    "load_typed_tables": (quality_jobs.load_typed_tables, quality.LOAD_TYPED_TABLES_SQL),
 }

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from ..operators import attendance, closures, listings, maintenance, members, promotions, quality, rides
+from ..operators import admissions, attendance, closures, listings, maintenance, members, promotions, quality, rides
+from . import admissions as admission_jobs
 from . import listings as listing_jobs
 from . import maintenance as maintenance_jobs
 from . import members as member_jobs
@@ -67,4 +68,10 @@ SQL_CHECKED = {
     "check_business_rules": (quality_jobs.check_business_rules, quality.CHECK_BUSINESS_RULES_SQL),
     "ingest_visits": (quality_jobs.ingest_visits, quality.INGEST_VISITS_SQL),
     "load_typed_tables": (quality_jobs.load_typed_tables, quality.LOAD_TYPED_TABLES_SQL),
+    "sell_gate_tickets": (admission_jobs.sell_gate_tickets, admissions.SELL_GATE_TICKETS_SQL),
+    "issue_prepaid_tickets": (admission_jobs.issue_prepaid_tickets, admissions.ISSUE_PREPAID_TICKETS_SQL),
+    "redeem_tickets": (admission_jobs.redeem_tickets, admissions.REDEEM_TICKETS_SQL),
+    "unredeemed_tickets": (admission_jobs.unredeemed_tickets, admissions.UNREDEEMED_TICKETS_SQL),
+    "check_in_members": (admission_jobs.check_in_members, admissions.CHECK_IN_MEMBERS_SQL),
+    "redeem_guest_passes": (admission_jobs.redeem_guest_passes, admissions.REDEEM_GUEST_PASSES_SQL),
 }

@@ -69,3 +69,30 @@ def checkpoint_dir(spark: SparkSession) -> str:
     target = configured or os.path.join(output_root(spark), "_checkpoints")
     sc.setCheckpointDir(target)
     return sc.getCheckpointDir() or target
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers of a local session.
+
+    Jobs that run Python on executors (grouped pandas state) import this
+    package there. On a cluster it is installed on the executors; a local
+    session started from another folder is given a zip of it once.
+    """
+    import tempfile
+    import zipfile
+
+    sc = spark.sparkContext
+    if not sc.master.startswith("local") or getattr(sc, "_parkline_shipped", False):
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    root = os.path.dirname(package_dir)
+    handle, archive = tempfile.mkstemp(prefix="parkline-", suffix=".zip")
+    os.close(handle)
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, root))
+    sc.addPyFile(archive)
+    sc._parkline_shipped = True

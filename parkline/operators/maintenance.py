@@ -199,3 +199,45 @@ steps(n, loads, tech, before) AS (
 SELECT todo.maintenance_id, steps.tech AS employee_id, steps.before AS load_before
 FROM todo JOIN steps ON steps.n = todo.n
 """
+
+
+def approval_backlog(employees: DataFrame, work_orders: DataFrame, last_seen: DataFrame | None = None,
+                     pending_restocks: DataFrame | None = None) -> DataFrame:
+    """Per active employee: approvals waiting for them and their own open orders.
+
+    Admins and Park Managers approve technician transfers (open orders with a
+    proposal whose proposer and proposed technician exist). Restock requests
+    (``pending_restocks``: vendor location per pending request) are approved by
+    Admins and Park Managers everywhere and by Location Managers at their own
+    location. ``new`` counts items beyond what the viewer last saw
+    (``last_seen``: viewer_id, seen). Technicians also see their open orders.
+    """
+    ids = employees.select("employee_id")
+    transfers = (work_orders.filter(F.col("end_date").isNull() & F.col("pending_employee_id").isNotNull())
+                 .join(ids.withColumnRenamed("employee_id", "pending_employee_id"), "pending_employee_id", "left_semi")
+                 .join(ids.withColumnRenamed("employee_id", "assignment_requested_by"), "assignment_requested_by",
+                       "left_semi")
+                 .agg(F.count(F.lit(1)).alias("n")).first()[0])
+    viewers = employees.filter(F.col("is_active")).select(
+        F.col("employee_id").alias("viewer_id"), F.col("employee_type").alias("role"), F.col("location_id"))
+    approves_all = F.col("role").isin("Admin", "Park Manager")
+    out = viewers.withColumn("pending_transfers", F.when(approves_all, F.lit(transfers)).otherwise(0).cast("long"))
+    if pending_restocks is not None:
+        per_loc = pending_restocks.groupBy("location_id").agg(F.count(F.lit(1)).alias("_n"))
+        total = pending_restocks.count()
+        out = out.join(per_loc, "location_id", "left").withColumn(
+            "pending_restocks",
+            F.when(approves_all, F.lit(total)).when(F.col("role") == "Location Manager", F.coalesce("_n", F.lit(0)))
+            .otherwise(0).cast("long")).drop("_n")
+    else:
+        out = out.withColumn("pending_restocks", F.lit(0).cast("long"))
+    seen = last_seen if last_seen is not None else out.sparkSession.createDataFrame([], "viewer_id long, seen long")
+    own = work_orders.filter(F.col("end_date").isNull() & F.col("employee_id").isNotNull()).groupBy(
+        F.col("employee_id").alias("viewer_id")).agg(F.count(F.lit(1)).alias("_open"))
+    out = out.join(seen, "viewer_id", "left").join(own, "viewer_id", "left")
+    waiting = F.col("pending_transfers") + F.col("pending_restocks")
+    return out.select(
+        "viewer_id", "role", "pending_transfers", "pending_restocks",
+        F.greatest(F.lit(0), waiting - F.coalesce("seen", F.lit(0))).cast("long").alias("new_items"),
+        F.when(F.col("role") == "Maintenance", F.coalesce("_open", F.lit(0))).cast("long").alias("open_orders"),
+    )

@@ -347,3 +347,43 @@ SELECT v.visit_id, w.weather_id, w.weather_type, CASE WHEN w.park_closure THEN '
 FROM visits v JOIN weather_events w ON w.event_date <= v.visit_date AND (w.end_time IS NULL OR w.end_time >= v.visit_date)
 WHERE v.visit_date IS NOT NULL
 """
+
+
+def party_receipts(visits: DataFrame, members: DataFrame, membership_types: DataFrame,
+                   employees: DataFrame) -> DataFrame:
+    """One nested receipt per member party.
+
+    The receipt names the household's primary member (even when absent), their
+    tier and masked phone, the staff member who logged the party, the other
+    members who came (sorted by id) and the number of guests. Guest rows carry
+    the host's ``membership_id``, so guests are the rows beyond one per member.
+    Day-guest parties have no receipt. Visits are first reduced to one row per
+    (party, member), so a party's list holds one entry per attending member.
+    """
+    per_member = (
+        visits.filter(F.col("membership_id").isNotNull() & F.col("visit_group_id").isNotNull())
+        .groupBy("visit_group_id", "membership_id")
+        .agg(F.count(F.lit(1)).alias("_rows"), F.min("visit_date").alias("_at"),
+             F.min("logged_by_employee_id").alias("_emp"))
+    )
+    who = members.select("membership_id", household_id().alias("household_id"),
+                         full_name("first_name", "last_name").alias("name"))
+    rows = per_member.join(who, "membership_id", "left")
+    party = rows.groupBy("visit_group_id").agg(
+        F.min("_at").alias("visited_at"), F.min("_emp").alias("_emp"),
+        F.min("household_id").alias("household_id"),
+        F.sum("_rows").alias("_rows"), F.count(F.lit(1)).alias("_members"),
+        F.array_sort(F.collect_list(F.struct("membership_id", "name"))).alias("_attendees"),
+    )
+    primary = members.select(F.col("membership_id").alias("household_id"),
+                             full_name("first_name", "last_name").alias("primary_name"),
+                             masked_phone("phone_number").alias("masked_phone"), "type_id")
+    tiers = membership_types.select("type_id", F.col("type_name").alias("tier_name"))
+    staff = employees.select(F.col("employee_id").alias("_emp"), full_name("first_name", "last_name").alias("staff"))
+    out = party.join(primary, "household_id", "left").join(tiers, "type_id", "left").join(staff, "_emp", "left")
+    return out.select(
+        "visit_group_id", "household_id", "primary_name", "tier_name", "masked_phone",
+        F.coalesce("staff", F.lit("System")).alias("staff"), "visited_at",
+        F.filter("_attendees", lambda a: a["membership_id"] != F.col("household_id")).alias("other_attendees"),
+        (F.col("_rows") - F.col("_members")).alias("guests"),
+    )

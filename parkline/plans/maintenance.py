@@ -50,3 +50,8 @@ def assign_work_orders(spark: SparkSession, source: str) -> DataFrame:
     finally:
         assignments.unpersist()
     return spark.read.parquet(out)
+
+
+def approval_backlog(spark: SparkSession, source: str) -> DataFrame:
+    t = _tables(spark, source)
+    return maintenance.approval_backlog(t.employees, t.work_orders)

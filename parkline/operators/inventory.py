@@ -154,54 +154,89 @@ def restock_queue(requests: DataFrame, vendors: DataFrame, items: DataFrame,
                            "position")
 
 
-def auto_restock(inventory: DataFrame, changes: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+def restock_start(inventory: DataFrame, requests: DataFrame) -> DataFrame:
+    """Per (vendor, item): stored count, levels, and the lowest pending request (id and quantity)."""
+    pending = pending_requests(requests).groupBy("vendor_id", "item_id").agg(
+        F.min_by(F.struct("request_id", "requested_count"), "request_id").alias("_p"))
+    return inventory.select("vendor_id", "item_id", F.col("count").alias("start_count"), "min_count", "def_count") \
+        .join(pending, ["vendor_id", "item_id"], "left").select(
+        "vendor_id", "item_id", "start_count", "min_count", "def_count",
+        F.col("_p.request_id").alias("pending_request_id"), F.col("_p.requested_count").alias("start_pending"))
+
+
+def restock_fold(changes: DataFrame, start: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Apply stock removals in seq order with the auto-restock rule, set-based.
+
+    A removal fires when both levels are set and the new count is under the
+    minimum. With nothing pending the first firing creates a request for
+    ``def_count - count``; afterwards (or when one was pending from the start)
+    each firing removal adds its decrement. Because counts only fall, this is
+    the running sum of firing decrements on top of the starting quantity, or
+    ``def_count - count`` once a request was created: windows per (vendor,
+    item) over the removals, no row-by-row fold. Removals of shelved pairs
+    only; non-positive quantities are ignored.
+    Returns (one row per removal: count_after, pending_after, action;
+    one row per touched pair: count, pending).
+    """
+    removed = changes.filter(F.col("quantity") > 0).select("seq", "vendor_id", "item_id", "quantity")
+    key = Window.partitionBy("vendor_id", "item_id").orderBy("seq")
+    upto = key.rowsBetween(Window.unboundedPreceding, 0)
+    rows = removed.join(start, ["vendor_id", "item_id"])
+    rows = (rows.withColumn("count_after", F.col("start_count") - F.sum("quantity").over(upto))
+            .withColumn("_fires", F.col("min_count").isNotNull() & F.col("def_count").isNotNull()
+                        & (F.col("count_after") < F.col("min_count")))
+            .withColumn("_fired_so_far", F.max(F.col("_fires").cast("int")).over(upto))
+            .withColumn("_grown", F.sum(F.when(F.col("_fires"), F.col("quantity")).otherwise(0)).over(upto)))
+    had = F.col("start_pending").isNotNull()
+    pending_after = (F.when(had, F.col("start_pending") + F.col("_grown"))
+                     .when(F.col("_fired_so_far") == 1, F.col("def_count") - F.col("count_after")))
+    first_fire = F.col("_fires") & (F.coalesce(F.lag(F.col("_fires").cast("int")).over(key), F.lit(0)) == 0)
+    action = F.when(~F.col("_fires"), F.lit(None)).when(~had & first_fire, "created").otherwise("grown")
+    per_change = rows.select("seq", "vendor_id", "item_id", "quantity", F.col("count_after").cast("long"),
+                             pending_after.cast("long").alias("pending_after"), action.alias("action"),
+                             "pending_request_id")
+    final = per_change.groupBy("vendor_id", "item_id").agg(
+        F.max_by("count_after", "seq").alias("count"), F.max_by("pending_after", "seq").alias("pending"))
+    return per_change, final
+
+
+def auto_restock(inventory: DataFrame, changes: DataFrame, requests: DataFrame, vendors: DataFrame | None = None,
+                 as_of: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Create or grow pending restock requests as stock decreases pass the reorder point.
 
-    ``changes``: (seq, vendor_id, item_id, quantity) units removed, in seq order.
-    A change fires when both levels are set and the new count is under
-    ``min_count``. With no pending request one is created for
-    ``def_count - new count`` (no requester); with one (the lowest id), the
-    decrement is added to it. Over a batch this is ``def_count - final count``
-    when none was pending, else the old quantity plus each firing decrement.
+    ``changes``: (seq, vendor_id, item_id, quantity) units removed. Growth goes
+    to the lowest pending request of the pair; a created request has no
+    requester, the shop's location and the ``as_of`` date.
     Returns (requests after, stock after).
     """
-    removed = changes.filter(F.col("quantity") > 0)
-    w = Window.partitionBy("vendor_id", "item_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
-    running = (removed.join(inventory, ["vendor_id", "item_id"])
-               .withColumn("_new", F.col("count") - F.sum("quantity").over(w))
-               .withColumn("_fires", F.col("min_count").isNotNull() & F.col("def_count").isNotNull()
-                           & (F.col("_new") < F.col("min_count"))))
-    per_pair = running.groupBy("vendor_id", "item_id").agg(
-        F.sum("quantity").alias("_removed"),
-        F.sum(F.when(F.col("_fires"), F.col("quantity")).otherwise(0)).alias("_fired_units"),
-        F.count_if("_fires").alias("_fired"),
-        F.min_by("_new", F.when(F.col("_fires"), F.col("seq"))).alias("_first_new"),
-        F.min(F.when(F.col("_fires"), F.col("seq"))).alias("_first_seq"),
-        F.max_by("_new", "seq").alias("_final"),
-        F.first("def_count").alias("_def"),
-    )
-    open_req = pending_requests(requests).groupBy("vendor_id", "item_id").agg(
-        F.min("request_id").alias("_pending_id"))
-    grown = per_pair.join(open_req, ["vendor_id", "item_id"], "left")
-    growth = grown.filter((F.col("_fired") > 0) & F.col("_pending_id").isNotNull()).select(
-        F.col("_pending_id").alias("request_id"), F.col("_fired_units").alias("_add"))
-    top = requests.agg(F.coalesce(F.max("request_id"), F.lit(0))).first()[0]
-    created = grown.filter((F.col("_fired") > 0) & F.col("_pending_id").isNull())
     from ..functions.ordering import global_position
+
+    per_change, final = restock_fold(changes, restock_start(inventory, requests))
+    grown = per_change.filter(F.col("pending_request_id").isNotNull()).groupBy("pending_request_id").agg(
+        F.max_by("pending_after", "seq").alias("_qty"))
+    created = per_change.filter(F.col("pending_request_id").isNull() & F.col("pending_after").isNotNull()).groupBy(
+        "vendor_id", "item_id").agg(F.max_by("pending_after", "seq").alias("requested_count"),
+                                    F.min(F.when(F.col("action") == "created", F.col("seq"))).alias("_first_seq"))
+    top = requests.agg(F.coalesce(F.max("request_id"), F.lit(0))).first()[0]
     created = global_position(created, [F.col("_first_seq"), F.col("vendor_id"), F.col("item_id")], "_pos")
+    if vendors is not None:
+        created = created.join(vendors.select("vendor_id", "location_id"), "vendor_id", "left")
+    else:
+        created = created.withColumn("location_id", F.lit(None).cast("long"))
     new_requests = created.select(
         (F.lit(top) + F.col("_pos")).cast("long").alias("request_id"),
         F.concat_ws("-", F.lit("auto"), F.col("vendor_id").cast("string"), F.col("item_id").cast("string"),
                     F.col("_first_seq").cast("string")).alias("public_request_id"),
-        "vendor_id", "item_id", (F.col("_def") - F.col("_final")).cast("long").alias("requested_count"),
-        F.lit(None).cast("long").alias("requested_by_id"), F.lit(None).cast("long").alias("location_id"),
-        F.lit(None).cast("date").alias("request_date"), F.lit("Pending").alias("status"))
-    after = (requests.join(growth, "request_id", "left")
-             .withColumn("requested_count", (F.col("requested_count") + F.coalesce("_add", F.lit(0))).cast("long"))
-             .drop("_add").select(*new_requests.columns).unionByName(new_requests))
-    stock = (inventory.join(per_pair.select("vendor_id", "item_id", "_removed"), ["vendor_id", "item_id"], "left")
-             .withColumn("count", (F.col("count") - F.coalesce("_removed", F.lit(0))).cast("long"))
-             .drop("_removed"))
+        "vendor_id", "item_id", F.col("requested_count").cast("long"),
+        F.lit(None).cast("long").alias("requested_by_id"), F.col("location_id").cast("long"),
+        (F.to_date(F.lit(as_of)) if as_of else F.lit(None).cast("date")).alias("request_date"),
+        F.lit("Pending").alias("status"))
+    after = (requests.join(grown.withColumnRenamed("pending_request_id", "request_id"), "request_id", "left")
+             .withColumn("requested_count", F.coalesce("_qty", "requested_count").cast("long"))
+             .drop("_qty").select(*new_requests.columns).unionByName(new_requests))
+    stock = (inventory.join(final.select("vendor_id", "item_id", F.col("count").alias("_new")),
+                            ["vendor_id", "item_id"], "left")
+             .withColumn("count", F.coalesce("_new", "count").cast("long")).drop("_new"))
     return after, stock
 
 

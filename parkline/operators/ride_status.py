@@ -148,3 +148,64 @@ def apply_reassignments(work_orders: DataFrame, events: DataFrame) -> tuple[Data
         .when(last_is_propose, F.col("_last.actor_id"))
     ).select(*cols)
     return orders, e.select("seq", "maintenance_id", "action", "actor_id", "new_employee_id", "outcome")
+
+
+RIDE_EVENT_OUT = "seq long, ride_id long, kind string, status_before string, status_after string"
+
+
+def next_status(status, kind: str, value):
+    """One ride's status after one event.
+
+    kind 'weather': value 'close' moves OPEN to WEATHER CLOSURE, 'reopen'
+    moves WEATHER CLOSURE to OPEN; 'work_order': value is the status the event
+    sets (BROKEN on a report or reopen, OPEN or CLOSED on completion);
+    'manual': value is the new status.
+    """
+    if kind == "weather":
+        if value == "close" and status == "OPEN":
+            return "WEATHER CLOSURE"
+        if value == "reopen" and status == "WEATHER CLOSURE":
+            return "OPEN"
+        return status
+    if value is None:
+        return status
+    return value
+
+
+def fan_out_events(events: DataFrame, rides: DataFrame) -> DataFrame:
+    """Per-ride event log: weather events (no ride) are sent to every ride.
+
+    ``events``: seq, kind, ride_id (NULL for weather), value. The fan-out is a
+    join of the weather rows with the ride dimension on a constant scope key.
+    """
+    ride_ids = rides.select("ride_id", F.lit(1).alias("_scope"))
+    weather = events.filter(F.col("kind") == "weather").drop("ride_id").withColumn("_scope", F.lit(1)) \
+        .join(ride_ids, "_scope").drop("_scope")
+    own = events.filter(F.col("kind") != "weather")
+    return own.unionByName(weather.select(*own.columns))
+
+
+def _replay_ride(key, pdf):
+    import pandas as pd
+
+    status = pdf["_initial"].iloc[0] if len(pdf) else None
+    out = []
+    for row in pdf.sort_values("seq").itertuples(index=False):
+        before = status
+        status = next_status(status, row.kind, row.value)
+        out.append((int(row.seq), int(row.ride_id), row.kind, before, status))
+    return pd.DataFrame(out, columns=["seq", "ride_id", "kind", "status_before", "status_after"])
+
+
+def replay_ride_status(rides: DataFrame, events: DataFrame) -> DataFrame:
+    """Batch twin of the live ride-status stream: every event's effect on every ride it reaches.
+
+    The fold is per ride (a status is a single value, and each ride's log is
+    its own events plus the park-wide weather changes).
+    """
+    from ..session import ship_package
+
+    ship_package(rides.sparkSession)
+    log = fan_out_events(events.dropDuplicates(["seq"]), rides).join(
+        rides.select("ride_id", F.col("ride_status").alias("_initial")), "ride_id")
+    return log.groupBy("ride_id").applyInPandas(_replay_ride, RIDE_EVENT_OUT)

@@ -39,3 +39,14 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position")
         .withColumn(name, (F.col("_offset") + F.col("_mid").bitwiseAND(F.lit(_LOW_BITS)) + 1).cast("int"))
         .drop("_pid", "_mid", "_offset")
     )
+
+
+def spread_null_key(key: str, salt_from: str, buckets: int = 4096) -> Column:
+    """Join key in which NULLs become distinct negative values that match nothing.
+
+    Most visits have no member; as a join key their NULLs would all hash to one
+    partition. Spreading them over ``buckets`` out-of-range values keeps a single
+    scan of the fact table and an even shuffle, with outer-join results unchanged.
+    """
+    salt = F.pmod(F.xxhash64(F.col(salt_from)), F.lit(buckets))
+    return F.coalesce(F.col(key), F.lit(-(2 ** 62)) - salt)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.contacts import masked_phone, phone_digits, phone_display
+from ..functions.ordering import spread_null_key
 from ..functions.text import any_contains, full_name, us_date
 
 
@@ -188,20 +189,17 @@ def visit_detail_log(visits: DataFrame, ticket_types: DataFrame, members: DataFr
                      employees: DataFrame) -> DataFrame:
     """Every visit with ticket name, visitor or ``Day Guest``, member id or ``N/A``, staff or ``System``.
 
-    Day-guest rows (NULL member) skip the member join entirely; only member rows
-    are shuffled against the members table.
+    Day-guest rows (NULL member) get spread, non-matching join keys, so one scan
+    of the visits feeds the member join without piling them into one partition.
     """
     tt = ticket_types.select("ticket_type_id", F.col("type_name").alias("ticket_name"))
     staff = employees.select(F.col("employee_id").alias("logged_by_employee_id"),
                              full_name("first_name", "last_name").alias("_staff"))
-    base = visits.join(tt, "ticket_type_id", "left").join(staff, "logged_by_employee_id", "left")
-    who = members.select("membership_id", full_name("first_name", "last_name").alias("_visitor"),
+    who = members.select(F.col("membership_id").alias("_mkey"), full_name("first_name", "last_name").alias("_visitor"),
                          F.col("public_membership_id").alias("_pub"), F.lit(True).alias("_known"))
-    with_member = base.filter(F.col("membership_id").isNotNull()).join(who, "membership_id", "left")
-    guests = base.filter(F.col("membership_id").isNull()).select(
-        "*", F.lit(None).cast("string").alias("_visitor"), F.lit(None).cast("string").alias("_pub"),
-        F.lit(None).cast("boolean").alias("_known"))
-    rows = with_member.unionByName(guests)
+    rows = (visits.join(tt, "ticket_type_id", "left").join(staff, "logged_by_employee_id", "left")
+            .withColumn("_mkey", spread_null_key("membership_id", "visit_id"))
+            .join(who, "_mkey", "left"))
     return rows.select(
         "visit_id", "visit_date", "ticket_name",
         F.when(F.col("_known"), F.col("_visitor")).otherwise("Day Guest").alias("visitor"),

@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.ordering import spread_null_key
 from ..functions.text import fold
 from ..sources.schemas import ENUMS, NOT_NULL, SCHEMAS, SUPERVISOR_OF, TEXT_LIMITS
 
@@ -223,16 +224,15 @@ def validate_visits(visits: DataFrame, ticket_types: DataFrame, members: DataFra
                     employees: DataFrame) -> DataFrame:
     """Visits with a ``rules`` array of every rule each breaks (empty when clean).
 
-    Ticket types and employees are dimensions; the member check joins only the
-    rows that carry a member, keeping day guests out of the member shuffle.
+    Ticket types and employees are dimensions; for the member check, day guests
+    get spread non-matching keys so the single scan shuffles evenly.
     """
     tt = ticket_types.select("ticket_type_id", F.lit(True).alias("_tt"))
     emp = employees.select(F.col("employee_id").alias("logged_by_employee_id"), F.lit(True).alias("_emp"))
-    mem = members.select("membership_id", F.lit(True).alias("_mem"))
-    base = visits.join(tt, "ticket_type_id", "left").join(emp, "logged_by_employee_id", "left")
-    with_member = base.filter(F.col("membership_id").isNotNull()).join(mem, "membership_id", "left")
-    guests = base.filter(F.col("membership_id").isNull()).withColumn("_mem", F.lit(None).cast("boolean"))
-    rows = with_member.unionByName(guests)
+    mem = members.select(F.col("membership_id").alias("_mkey"), F.lit(True).alias("_mem"))
+    rows = (visits.join(tt, "ticket_type_id", "left").join(emp, "logged_by_employee_id", "left")
+            .withColumn("_mkey", spread_null_key("membership_id", "visit_id"))
+            .join(mem, "_mkey", "left"))
     price, disc = F.col("ticket_price"), F.col("discount_amount")
     flags = F.array_compact(F.array(
         F.when(F.col("visit_date").isNull(), F.lit("no_visit_date")),

@@ -12,6 +12,8 @@ Event inputs carry a unique ``seq`` giving their order.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -240,23 +242,19 @@ def auto_restock(inventory: DataFrame, changes: DataFrame, requests: DataFrame,
     return after, stock
 
 
-def _pair_key() -> F.Column:
-    return F.concat_ws(":", F.col("vendor_id").cast("string"), F.col("item_id").cast("string"))
-
-
 def destock(removals: DataFrame, inventory: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Remove units in request order: ``0 < n <= current count``; rejects consume nothing.
 
     Returns (one row per removal with status, reason and count after; stock after).
     """
-    rows = removals.dropDuplicates(["seq"]).withColumn("_key", _pair_key())
-    shelf = inventory.withColumn("_key", _pair_key())
-    known = rows.join(shelf.select("_key", F.lit(True).alias("_shelved")), "_key", "left")
+    rows = removals.dropDuplicates(["seq"])
+    pair = ["vendor_id", "item_id"]
+    known = rows.join(inventory.select(*pair, F.lit(True).alias("_shelved")), pair, "left")
     static = (F.when(F.col("_shelved").isNull(), "not_shelved")
               .when(F.col("quantity").isNull() | (F.col("quantity") <= 0), "bad_quantity"))
     known = known.withColumn("_static", static)
-    folded = ordered_debit(known.filter(F.col("_static").isNull()).select("seq", "_key", "quantity"),
-                           shelf.select("_key", F.col("count").alias("balance")), "_key", "quantity")
+    folded = ordered_debit(known.filter(F.col("_static").isNull()).select("seq", *pair, "quantity"),
+                           inventory.select(*pair, F.col("count").alias("balance")), pair, "quantity")
     out = known.join(folded, "seq", "left")
     reason = F.coalesce(F.col("_static"), F.when(~F.col("accepted"), F.lit("insufficient_stock")))
     result = out.select("seq", "vendor_id", "item_id", "quantity",
@@ -278,31 +276,44 @@ def _checkout_vendor(lines: pd.DataFrame, stock: pd.DataFrame) -> pd.DataFrame:
     shelf = {int(i): int(c) for i, c in zip(stock["item_id"], stock["count"])}
     out = []
     if len(lines):
-        lines = lines.sort_values(["first_seq", "seq"])
-        for basket, grp in lines.groupby("basket_id", sort=False):
+        lines = lines.sort_values(["first_seq", "seq"], kind="stable")
+        baskets = lines["basket_id"].to_numpy()
+        items = lines["item_id"].to_numpy()
+        qtys = lines["quantity"].to_numpy(dtype="float64", na_value=float("nan"))
+        prices = lines["price"].to_numpy(dtype="float64", na_value=float("nan"))
+        firsts = lines["first_seq"].to_numpy()
+        vendor = int(lines["vendor_id"].iloc[0])
+        n = len(lines)
+        i = 0
+        while i < n:
+            j = i
+            while j < n and baskets[j] == baskets[i]:
+                j += 1
             need: dict[int, int] = {}
             reason = None
-            for item, qty in zip(grp["item_id"], grp["quantity"]):
-                item = int(item)
+            total = 0.0
+            for k in range(i, j):
+                item, qty = int(items[k]), qtys[k]
                 if item not in shelf:
                     reason = reason or "not_shelved"
-                    continue
-                if pd.isna(qty) or qty <= 0:
+                elif qty != qty or qty <= 0:
                     reason = reason or "bad_quantity"
-                    continue
-                need[item] = need.get(item, 0) + int(qty)
-            if reason is None and any(q > shelf[i] for i, q in need.items()):
+                else:
+                    need[item] = need.get(item, 0) + int(qty)
+                    total += (0.0 if prices[k] != prices[k] else prices[k]) * qty
+            if reason is None and any(q > shelf[it] for it, q in need.items()):
                 reason = "short_stock"
             if reason is None:
-                for i, q in need.items():
-                    shelf[i] -= q
-            total = sum((p if not pd.isna(p) else 0) * (q if not pd.isna(q) else 0)
-                        for p, q in zip(grp["price"], grp["quantity"])) if reason is None else None
-            out.append((basket, int(grp["vendor_id"].iloc[0]), int(grp["first_seq"].iloc[0]),
-                        "accepted" if reason is None else "rejected", reason, len(grp),
-                        int(sum(need.values())) if reason is None else 0, total))
-    return pd.DataFrame(out, columns=["basket_id", "vendor_id", "first_seq", "status", "reason", "lines", "units",
-                                      "total"])
+                for it, q in need.items():
+                    shelf[it] -= q
+            out.append((baskets[i], vendor, int(firsts[i]), "accepted" if reason is None else "rejected", reason,
+                        j - i, int(sum(need.values())) if reason is None else 0,
+                        round(total, 2) if reason is None else None))
+            i = j
+    frame = pd.DataFrame(out, columns=["basket_id", "vendor_id", "first_seq", "status", "reason", "lines", "units",
+                                       "total"])
+    frame["total"] = frame["total"].map(lambda v: None if v is None or v != v else Decimal(str(v)))
+    return frame
 
 
 def checkout_baskets(lines: DataFrame, inventory: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -273,16 +273,17 @@ BASKET_OUT = ("basket_id string, vendor_id long, first_seq long, status string,
 
 def _checkout_vendor(lines: pd.DataFrame, stock: pd.DataFrame) -> pd.DataFrame:
     """Fold one vendor's baskets in order against its shelf; a failed basket debits nothing."""
-    shelf = {int(i): int(c) for i, c in zip(stock["item_id"], stock["count"])}
+    shelf = {int(i): (0 if c != c else int(c)) for i, c in zip(stock["item_id"], stock["count"]) if i == i}
     out = []
     if len(lines):
         lines = lines.sort_values(["first_seq", "seq"], kind="stable")
         baskets = lines["basket_id"].to_numpy()
-        items = lines["item_id"].to_numpy()
+        items = lines["item_id"].to_numpy(dtype="float64", na_value=float("nan"))
         qtys = lines["quantity"].to_numpy(dtype="float64", na_value=float("nan"))
         prices = lines["price"].to_numpy(dtype="float64", na_value=float("nan"))
         firsts = lines["first_seq"].to_numpy()
-        vendor = int(lines["vendor_id"].iloc[0])
+        first_vendor = lines["vendor_id"].iloc[0]
+        vendor = None if pd.isna(first_vendor) else int(first_vendor)
         n = len(lines)
         i = 0
         while i < n:
@@ -293,7 +294,7 @@ def _checkout_vendor(lines: pd.DataFrame, stock: pd.DataFrame) -> pd.DataFrame:
             reason = None
             total = 0.0
             for k in range(i, j):
-                item, qty = int(items[k]), qtys[k]
+                item, qty = (-1 if items[k] != items[k] else int(items[k])), qtys[k]
                 if item not in shelf:
                     reason = reason or "not_shelved"
                 elif qty != qty or qty <= 0:

@@ -241,3 +241,27 @@ def approval_backlog(employees: DataFrame, work_orders: DataFrame, last_seen: Da
         F.greatest(F.lit(0), waiting - F.coalesce("seen", F.lit(0))).cast("long").alias("new_items"),
         F.when(F.col("role") == "Maintenance", F.coalesce("_open", F.lit(0))).cast("long").alias("open_orders"),
     )
+
+
+def ride_downtime(work_orders: DataFrame, rides: DataFrame, as_of: str) -> DataFrame:
+    """Per ride and report year: work orders and days out of service.
+
+    An order keeps its ride out of service from its report date to its end
+    date (or to ``as_of`` while open); orders ending before they were reported
+    count 0 days. Days of overlapping orders are added, as separate repair jobs.
+    """
+    d = F.to_date(F.lit(as_of))
+    days = F.greatest(F.lit(0), F.datediff(F.coalesce("end_date", d), "report_date"))
+    per_ride = work_orders.groupBy("ride_id", F.year("report_date").cast("int").alias("year")).agg(
+        F.count(F.lit(1)).alias("orders"), F.count_if(F.col("end_date").isNull()).alias("open_orders"),
+        F.sum(days).cast("long").alias("days_out"))
+    return per_ride.join(rides.select("ride_id", "ride_name", "ride_type"), "ride_id", "left").select(
+        "ride_id", "ride_name", "ride_type", "year", "orders", "open_orders", "days_out")
+
+
+RIDE_DOWNTIME_SQL = """
+SELECT w.ride_id, r.ride_name, r.ride_type, CAST(year(w.report_date) AS INTEGER) AS year, count(*) AS orders,
+  count(*) FILTER (WHERE w.end_date IS NULL) AS open_orders,
+  CAST(sum(greatest(0, coalesce(w.end_date, DATE '2025-06-30') - w.report_date)) AS BIGINT) AS days_out
+FROM work_orders w LEFT JOIN rides r USING (ride_id) GROUP BY w.ride_id, r.ride_name, r.ride_type, year(w.report_date)
+"""

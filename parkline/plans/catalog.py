@@ -74,4 +74,6 @@ SQL_CHECKED = {
     "unredeemed_tickets": (admission_jobs.unredeemed_tickets, admissions.UNREDEEMED_TICKETS_SQL),
     "check_in_members": (admission_jobs.check_in_members, admissions.CHECK_IN_MEMBERS_SQL),
     "redeem_guest_passes": (admission_jobs.redeem_guest_passes, admissions.REDEEM_GUEST_PASSES_SQL),
+    "hourly_attendance": (reports.hourly_attendance, attendance.HOURLY_ATTENDANCE_SQL),
+    "ride_downtime": (maintenance_jobs.ride_downtime, maintenance.RIDE_DOWNTIME_SQL),
 }

@@ -55,3 +55,10 @@ def assign_work_orders(spark: SparkSession, source: str) -> DataFrame:
 def approval_backlog(spark: SparkSession, source: str) -> DataFrame:
     t = _tables(spark, source)
     return maintenance.approval_backlog(t.employees, t.work_orders)
+
+
+def ride_downtime(spark: SparkSession, source: str) -> DataFrame:
+    from .reports import AS_OF
+
+    t = _tables(spark, source)
+    return maintenance.ride_downtime(t.work_orders, t.rides, AS_OF)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import attendance, closures, promotions, rides
 from ..session import apply_defaults
-from ..sources.sinks import write_and_read, write_table
+from ..sources.sinks import replace_partitions, write_and_read, write_table
 from ..sources.tables import Tables
 
 AS_OF = "2025-06-30"
@@ -57,8 +57,9 @@ def daily_visitor_rollup(spark: SparkSession, source: str, reload_years: list[in
     t = _tables(spark, source)
     daily = _daily(t).withColumn("year", F.year("date_rec"))
     if reload_years:
-        daily = daily.filter(F.col("year").isin(list(reload_years)))
-    path = write_table(daily, "daily_stats", partition_by=["year"])
+        path = replace_partitions(daily, "daily_stats", "year", sorted(set(reload_years)))
+    else:
+        path = write_table(daily, "daily_stats", partition_by=["year"])
     return spark.read.parquet(path).select("date_rec", "visitor_count")
 
 
@@ -143,3 +144,8 @@ def promotion_summary(spark: SparkSession, source: str) -> DataFrame:
 
 def upcoming_promotions(spark: SparkSession, source: str) -> DataFrame:
     return promotions.upcoming_promotions(_tables(spark, source).promotions, AS_OF, 3)
+
+
+def hourly_attendance(spark: SparkSession, source: str) -> DataFrame:
+    """Visitors per hour over the whole table (the batch twin of the live hourly stream)."""
+    return attendance.hourly_attendance(_tables(spark, source).visits)

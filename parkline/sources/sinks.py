@@ -42,3 +42,19 @@ def write_json(df: DataFrame, name: str, path: str | None = None) -> str:
     target = path or table_path(df.sparkSession, name)
     df.write.mode("overwrite").json(target)
     return target
+
+
+def replace_partitions(df: DataFrame, name: str, column: str, values: list, path: str | None = None) -> str:
+    """Replace exactly the partitions ``column = v`` for each ``v`` in ``values``.
+
+    Each listed partition is overwritten with its rows from ``df``, also when
+    there are none any more, so a reloaded range never keeps stale rows; other
+    partitions are left untouched.
+    """
+    from pyspark.sql import functions as F
+
+    target = path or table_path(df.sparkSession, name)
+    for value in values:
+        part = df.filter(F.col(column) == F.lit(value)).drop(column)
+        part.write.mode("overwrite").format("parquet").save(f"{target}/{column}={value}")
+    return target

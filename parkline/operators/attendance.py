@@ -126,3 +126,73 @@ SELECT grain, bucket_start, year, m AS mean_daily_visitors, round(z, 1) AS z_sco
 HOURLY_ATTENDANCE_SQL = """
 SELECT strftime(visit_date, '%Y-%m-%d %H:00') AS hour, count(*) AS visitors FROM visits WHERE visit_date IS NOT NULL GROUP BY 1
 """
+
+
+def report_period(date: str, grouping: str) -> tuple[str, str, str]:
+    """The period containing ``date`` and its bucket format.
+
+    ``grouping`` names the span: 'day' gives hourly buckets of that day, 'week'
+    (Monday to Sunday) and 'month' give daily buckets, 'year' gives monthly
+    buckets. Returns (first day, last day, bucket format).
+    """
+    import datetime as dt
+
+    d = dt.date.fromisoformat(date)
+    if grouping == "day":
+        return d.isoformat(), d.isoformat(), "yyyy-MM-dd HH:00"
+    if grouping == "week":
+        monday = d - dt.timedelta(days=d.weekday())
+        return monday.isoformat(), (monday + dt.timedelta(days=6)).isoformat(), "yyyy-MM-dd"
+    if grouping == "month":
+        nxt = (d.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
+        return d.replace(day=1).isoformat(), (nxt - dt.timedelta(days=1)).isoformat(), "yyyy-MM-dd"
+    if grouping == "year":
+        return d.replace(month=1, day=1).isoformat(), d.replace(month=12, day=31).isoformat(), "yyyy-MM"
+    raise ValueError(f"unknown grouping {grouping!r}: use day, week, month or year")
+
+
+def visits_in_period(visits: DataFrame, first_day: str, last_day: str, members: DataFrame | None = None,
+                     employees: DataFrame | None = None, tier=None, location: int | None = None,
+                     ticket: int | None = None) -> DataFrame:
+    """Visits of the days ``first_day``..``last_day`` with optional tier, location and ticket filters.
+
+    The day range is a half-open timestamp range on the stored column, so it is
+    pushed to the Parquet scan. ``tier`` is a tier id or 'non-member'; it uses
+    the member's current tier. ``location`` is that of the employee who logged
+    the visit. Joins are added only for the filters that need them.
+    """
+    start = F.to_timestamp_ntz(F.lit(first_day + " 00:00:00"))
+    end = F.to_timestamp_ntz(F.lit(last_day + " 00:00:00")) + F.expr("INTERVAL 1 DAY")
+    v = visits.filter((F.col("visit_date") >= start) & (F.col("visit_date") < end))
+    if ticket is not None:
+        v = v.filter(F.col("ticket_type_id") == F.lit(ticket))
+    if tier == "non-member":
+        v = v.filter(F.col("membership_id").isNull())
+    elif tier is not None:
+        tiers = members.filter(F.col("type_id") == F.lit(tier)).select("membership_id")
+        v = v.join(tiers, "membership_id", "left_semi")
+    if location is not None:
+        staff = employees.filter(F.col("location_id") == F.lit(location)).select(
+            F.col("employee_id").alias("logged_by_employee_id"))
+        v = v.join(staff, "logged_by_employee_id", "left_semi")
+    return v
+
+
+def attendance_counts(visits: DataFrame, date: str, grouping: str, members: DataFrame | None = None,
+                      employees: DataFrame | None = None, tier=None, location: int | None = None,
+                      ticket: int | None = None) -> DataFrame:
+    """Visits per bucket of the period containing ``date``, scored for spikes within the period."""
+    first, last, fmt = report_period(date, grouping)
+    v = visits_in_period(visits, first, last, members, employees, tier, location, ticket)
+    counts = v.groupBy(F.date_format("visit_date", fmt).alias("bucket")).agg(F.count(F.lit(1)).alias("visitors"))
+    scored = score_spikes(counts.withColumn("_period", F.lit(first)), "visitors", ["_period"])
+    return scored.select("bucket", F.col("visitors").cast("long"), "z_score", "is_spike")
+
+
+ATTENDANCE_COUNTS_SQL = """
+WITH b AS (SELECT strftime(visit_date, '%Y-%m-%d') AS bucket, count(*) AS visitors FROM visits
+           WHERE visit_date >= TIMESTAMP '2025-06-01 00:00:00' AND visit_date < TIMESTAMP '2025-07-01 00:00:00' GROUP BY 1),
+s AS (SELECT *, avg(visitors) OVER () AS mu, stddev_pop(visitors) OVER () AS sd, count(*) OVER () AS n FROM b),
+z AS (SELECT *, CASE WHEN sd > 0 THEN (visitors - mu) / sd ELSE 0.0 END AS z FROM s)
+SELECT bucket, CAST(visitors AS BIGINT) AS visitors, round(z, 1) AS z_score, (z >= 1.25 AND n > 3) AS is_spike FROM z
+"""

@@ -385,3 +385,27 @@ def party_receipts(visits: DataFrame, members: DataFrame, membership_types: Data
         F.filter("_attendees", lambda a: a["membership_id"] != F.col("household_id")).alias("other_attendees"),
         (F.col("_rows") - F.col("_members")).alias("guests"),
     )
+
+
+def visit_log(visits: DataFrame, ticket_types: DataFrame, members: DataFrame, employees: DataFrame,
+              bucket_start: str, bucket_end: str) -> DataFrame:
+    """Visits in one half-open time bucket [start, end), with names as in ``visit_detail_log``.
+
+    The bucket is a range on the stored timestamp, pushed to the scan.
+    """
+    start = F.to_timestamp_ntz(F.lit(bucket_start))
+    end = F.to_timestamp_ntz(F.lit(bucket_end))
+    in_bucket = visits.filter((F.col("visit_date") >= start) & (F.col("visit_date") < end))
+    return visit_detail_log(in_bucket, ticket_types, members, employees)
+
+
+VISIT_LOG_SQL = """
+SELECT v.visit_id, v.visit_date, t.type_name AS ticket_name,
+  CASE WHEN m.membership_id IS NOT NULL THEN m.first_name || ' ' || m.last_name ELSE 'Day Guest' END AS visitor,
+  CASE WHEN m.membership_id IS NOT NULL THEN m.public_membership_id ELSE 'N/A' END AS member_public_id,
+  CASE WHEN e.employee_id IS NOT NULL THEN e.first_name || ' ' || e.last_name ELSE 'System' END AS staff,
+  CAST(v.ticket_price - v.discount_amount AS DECIMAL(11,2)) AS net_paid
+FROM visits v LEFT JOIN ticket_types t USING (ticket_type_id) LEFT JOIN members m ON m.membership_id = v.membership_id
+LEFT JOIN employees e ON e.employee_id = v.logged_by_employee_id
+WHERE v.visit_date >= TIMESTAMP '2025-06-30 00:00:00' AND v.visit_date < TIMESTAMP '2025-07-01 00:00:00'
+"""

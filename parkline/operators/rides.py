@@ -222,3 +222,11 @@ UNION ALL
 SELECT 'ride_runs', count(*) FILTER (WHERE ride_id IN (SELECT ride_id FROM c)),
   count(*) FILTER (WHERE ride_id NOT IN (SELECT ride_id FROM c)) FROM ride_runs
 """
+
+
+def top_rides_per_month(popularity: DataFrame, k: int) -> DataFrame:
+    """The ``k`` most ridden rides of every month (a top-k report over the ranked popularity)."""
+    return popularity.filter(F.col("rank") <= k)
+
+
+TOP_RIDES_PER_MONTH_SQL = "SELECT * FROM (" + RIDE_POPULARITY_SQL + ") WHERE rank <= 3"

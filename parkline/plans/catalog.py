@@ -76,4 +76,7 @@ SQL_CHECKED = {
     "redeem_guest_passes": (admission_jobs.redeem_guest_passes, admissions.REDEEM_GUEST_PASSES_SQL),
     "hourly_attendance": (reports.hourly_attendance, attendance.HOURLY_ATTENDANCE_SQL),
     "ride_downtime": (maintenance_jobs.ride_downtime, maintenance.RIDE_DOWNTIME_SQL),
+    "attendance_counts": (reports.attendance_counts, attendance.ATTENDANCE_COUNTS_SQL),
+    "top_rides_per_month": (reports.top_rides_per_month, rides.TOP_RIDES_PER_MONTH_SQL),
+    "visit_log": (member_jobs.visit_log, members.VISIT_LOG_SQL),
 }

@@ -82,3 +82,10 @@ def party_receipts(spark: SparkSession, source: str) -> DataFrame:
         "visit_group_id", "household_id", "primary_name", "tier_name", "masked_phone", "staff", "visited_at",
         "guests", F.explode_outer("other_attendees").alias("a"),
     ).select("*", F.col("a.membership_id").alias("attendee_id"), F.col("a.name").alias("attendee_name")).drop("a")
+
+
+def visit_log(spark: SparkSession, source: str, bucket_start: str = "2025-06-30 00:00:00",
+              bucket_end: str = "2025-07-01 00:00:00") -> DataFrame:
+    """Visits of one time bucket (default: the as-of day) with ticket, visitor, member id, staff and net paid."""
+    t = _tables(spark, source)
+    return members.visit_log(t.visits, t.ticket_types, t.members, t.employees, bucket_start, bucket_end)

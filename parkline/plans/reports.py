@@ -149,3 +149,16 @@ def upcoming_promotions(spark: SparkSession, source: str) -> DataFrame:
 def hourly_attendance(spark: SparkSession, source: str) -> DataFrame:
     """Visitors per hour over the whole table (the batch twin of the live hourly stream)."""
     return attendance.hourly_attendance(_tables(spark, source).visits)
+
+
+def attendance_counts(spark: SparkSession, source: str, date: str = AS_OF, grouping: str = "month",
+                      tier=None, location: int | None = None, ticket: int | None = None) -> DataFrame:
+    """Visits per bucket of one period (default: the days of the as-of month), with spike scores."""
+    t = _tables(spark, source)
+    return attendance.attendance_counts(t.visits, date, grouping, t.members, t.employees, tier, location, ticket)
+
+
+def top_rides_per_month(spark: SparkSession, source: str, k: int = 3) -> DataFrame:
+    t = _tables(spark, source)
+    popularity = rides.ride_popularity(rides.accepted_runs(t.ride_runs, t.rides), t.rides, t.locations)
+    return rides.top_rides_per_month(popularity, k)

@@ -166,3 +166,33 @@ def test_phone_display_and_mask(spark):
     masked = [r[0] for r in df.select(masked_phone("p")).collect()]
     assert shown[:4] == ["(555) 123-4567", "+1 555 123 4567", None, None]
     assert masked[3:] == ["N/A", "(***) ***-4567", "***-4567", "1234"]
+
+
+def test_report_periods():
+    from parkline.operators.attendance import report_period
+
+    assert report_period("2025-07-06", "week")[:2] == ("2025-06-30", "2025-07-06")
+    assert report_period("2024-02-10", "month")[:2] == ("2024-02-01", "2024-02-29")
+    assert report_period("2025-06-30", "day") == ("2025-06-30", "2025-06-30", "yyyy-MM-dd HH:00")
+    assert report_period("2025-06-30", "year")[2] == "yyyy-MM"
+
+
+def test_attendance_counts_filters(spark):
+    from parkline.operators.attendance import attendance_counts
+
+    t = dt.datetime(2025, 7, 1, 9)
+    visits = _rows(spark, "visits", [
+        dict(visit_id=1, ticket_type_id=1, visit_date=t, membership_id=None, logged_by_employee_id=5),
+        dict(visit_id=2, ticket_type_id=2, visit_date=t, membership_id=1, logged_by_employee_id=6),
+        dict(visit_id=3, ticket_type_id=1, visit_date=t + dt.timedelta(hours=2), membership_id=3),
+        dict(visit_id=4, ticket_type_id=1, visit_date=dt.datetime(2025, 7, 2, 9)),
+    ])
+    emps = _rows(spark, "employees", [dict(employee_id=5, location_id=10), dict(employee_id=6, location_id=11)])
+    day = {r.bucket: r.visitors for r in attendance_counts(visits, "2025-07-01", "day").collect()}
+    assert day == {"2025-07-01 09:00": 2, "2025-07-01 11:00": 1}
+    guests = attendance_counts(visits, "2025-07-01", "month", _members(spark), emps, tier="non-member")
+    assert {r.bucket: r.visitors for r in guests.collect()} == {"2025-07-01": 1, "2025-07-02": 1}
+    tier1 = attendance_counts(visits, "2025-07-01", "year", _members(spark), emps, tier=1)
+    assert {r.bucket: r.visitors for r in tier1.collect()} == {"2025-07": 2}
+    at_loc = attendance_counts(visits, "2025-07-01", "week", _members(spark), emps, location=11, ticket=2)
+    assert {r.bucket: r.visitors for r in at_loc.collect()} == {"2025-07-01": 1}

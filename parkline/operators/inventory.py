@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import any_contains, fold
 from .admissions import ordered_debit
+from .table_changes import upsert
 
 ITEM_TYPES = ["Food", "Souvenir", "Apparel", "Other"]
 REQUEST_STATUSES = ["Pending", "Approved", "Rejected"]
@@ -424,11 +425,6 @@ def settle_restock_requests(decisions: DataFrame, requests: DataFrame, inventory
              .withColumn("status", F.coalesce("_new", "status")).drop("_new"))
     added = applied.filter(F.col("decision") == "approve").groupBy("vendor_id", "item_id").agg(
         F.sum("requested_count").alias("_add"))
-    stock = (inventory.join(added, ["vendor_id", "item_id"], "full_outer")
-             .select("vendor_id", "item_id",
-                     (F.coalesce("count", F.lit(0)) + F.coalesce("_add", F.lit(0))).cast("long").alias("count"),
-                     F.when(F.col("count").isNull(), F.lit(DEFAULT_MIN)).otherwise(F.col("min_count"))
-                     .cast("long").alias("min_count"),
-                     F.when(F.col("count").isNull(), F.lit(DEFAULT_TARGET)).otherwise(F.col("def_count"))
-                     .cast("long").alias("def_count")))
+    stock = upsert(inventory, added.withColumnRenamed("_add", "count"), ["vendor_id", "item_id"], "add", ["count"],
+                   {"min_count": DEFAULT_MIN, "def_count": DEFAULT_TARGET})
     return after, stock, outcome.select("seq", "request_id", "decision", "status", "reason")

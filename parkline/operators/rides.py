@@ -45,12 +45,12 @@ def daily_ride_counts(accepted: DataFrame) -> DataFrame:
 
 def add_into_daily(existing: DataFrame | None, increments: DataFrame) -> DataFrame:
     """Add counts into a daily ride table: summed on a key clash, inserted otherwise."""
+    from .table_changes import upsert
+
     if existing is None:
         return increments
-    both = existing.select("ride_id", "dat_date", "run_count", "ride_count").unionByName(increments)
-    return both.groupBy("ride_id", "dat_date").agg(
-        F.sum("run_count").alias("run_count"), F.sum("ride_count").alias("ride_count")
-    )
+    return upsert(existing.select("ride_id", "dat_date", "run_count", "ride_count"), increments,
+                  ["ride_id", "dat_date"], "add", ["run_count", "ride_count"])
 
 
 def ride_run_rollup(runs: DataFrame, rides: DataFrame, existing: DataFrame | None = None
@@ -132,28 +132,23 @@ def ride_popularity(accepted: DataFrame, rides: DataFrame, locations: DataFrame)
 
 def retire_closed_rides(rides: DataFrame, work_orders: DataFrame, runs: DataFrame
                         ) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    """Delete CLOSED rides with their work orders and dispatch rows.
+    """Delete CLOSED rides with their work orders and dispatch rows (cascading deletes).
 
-    Returns the three new snapshots and a report of rows removed and left per table.
+    Returns the three new snapshots and a report of rows removed and left per
+    table; a repeated dispatch row counts each time.
     """
+    from .table_changes import cascade_delete
+
     closed = rides.filter(F.col("ride_status") == "CLOSED").select("ride_id")
-    keep_rides = rides.join(closed, "ride_id", "left_anti")
-    keep_orders = work_orders.join(closed, "ride_id", "left_anti")
-    keep_runs = runs.join(closed, "ride_id", "left_anti")
-
-    flagged = closed.withColumn("_gone", F.lit(1))
-
-    def tally(name: str, df: DataFrame) -> DataFrame:
-        return (
-            df.select("ride_id").join(flagged, "ride_id", "left")
-            .groupBy()
-            .agg(F.count(F.col("_gone")).alias("rows_removed"),
-                 F.count(F.when(F.col("_gone").isNull(), 1)).alias("rows_left"))
-            .select(F.lit(name).alias("table_name"), "rows_removed", "rows_left")
-        )
-
-    report = tally("rides", rides).unionByName(tally("work_orders", work_orders)).unionByName(tally("ride_runs", runs))
-    return keep_rides, keep_orders, keep_runs, report
+    tables = {"rides": rides, "work_orders": work_orders, "ride_runs": runs}
+    snaps, removed = cascade_delete(tables, "rides", "ride_id", closed,
+                                    [("work_orders", "ride_id", "cascade"), ("ride_runs", "ride_id", "cascade")])
+    before = (rides.agg(F.count(F.lit(1)).alias("_n")).select(F.lit("rides").alias("table_name"), "_n")
+              .unionByName(work_orders.agg(F.count(F.lit(1)).alias("_n")).select(F.lit("work_orders").alias("table_name"), "_n"))
+              .unionByName(runs.agg(F.count(F.lit(1)).alias("_n")).select(F.lit("ride_runs").alias("table_name"), "_n")))
+    report = removed.join(before, "table_name").select(
+        "table_name", F.col("rows_removed").cast("long"), (F.col("_n") - F.col("rows_removed")).alias("rows_left"))
+    return snaps["rides"], snaps["work_orders"], snaps["ride_runs"], report
 
 
 RIDE_RUN_ROLLUP_SQL = """

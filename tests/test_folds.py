@@ -94,6 +94,7 @@ def test_restock_fold_matches_the_trigger(spark):
 
 def test_payment_methods_equal_a_sequential_loop(spark):
     rng = random.Random(11)
+    # Made-up payment methods: labels only, no real card data.
     events, next_id = [], 100
     for seq in range(1, 120):
         member = rng.randint(1, 4)

@@ -90,6 +90,7 @@ def test_gate_sale_totals_use_per_ticket_rounding(spark):
 
 
 def _members(spark):
+    # Made-up members for the tests.
     return _rows(spark, "members", [
         dict(membership_id=1, first_name="Ana", last_name="Lee", date_of_birth=dt.date(1990, 1, 1), type_id=1,
              start_date=dt.date(2025, 1, 1), end_date=dt.date(2025, 12, 31), guest_passes_remaining=4),

@@ -12,13 +12,13 @@ Event inputs carry a unique ``seq`` giving their order.
 
 from __future__ import annotations
 
-from decimal import Decimal
+from functools import reduce
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import any_contains, fold
+from ..session import checkpoint_dir
 from .admissions import ordered_debit
 from .table_changes import upsert
 
@@ -268,78 +268,92 @@ def destock(removals: DataFrame, inventory: DataFrame) -> tuple[DataFrame, DataF
     return result, stock
 
 
-BASKET_OUT = ("basket_id string, vendor_id long, first_seq long, status string, reason string, lines long, "
-              "units long, total decimal(20,2)")
-
-
-def _checkout_vendor(lines: pd.DataFrame, stock: pd.DataFrame) -> pd.DataFrame:
-    """Fold one vendor's baskets in order against its shelf; a failed basket debits nothing."""
-    shelf = {int(i): (0 if c != c else int(c)) for i, c in zip(stock["item_id"], stock["count"]) if i == i}
-    out = []
-    if len(lines):
-        lines = lines.sort_values(["first_seq", "seq"], kind="stable")
-        baskets = lines["basket_id"].to_numpy()
-        items = lines["item_id"].to_numpy(dtype="float64", na_value=float("nan"))
-        qtys = lines["quantity"].to_numpy(dtype="float64", na_value=float("nan"))
-        prices = lines["price"].to_numpy(dtype="float64", na_value=float("nan"))
-        firsts = lines["first_seq"].to_numpy()
-        first_vendor = lines["vendor_id"].iloc[0]
-        vendor = None if pd.isna(first_vendor) else int(first_vendor)
-        n = len(lines)
-        i = 0
-        while i < n:
-            j = i
-            while j < n and baskets[j] == baskets[i]:
-                j += 1
-            need: dict[int, int] = {}
-            reason = None
-            total = 0.0
-            for k in range(i, j):
-                item, qty = (-1 if items[k] != items[k] else int(items[k])), qtys[k]
-                if item not in shelf:
-                    reason = reason or "not_shelved"
-                elif qty != qty or qty <= 0:
-                    reason = reason or "bad_quantity"
-                else:
-                    need[item] = need.get(item, 0) + int(qty)
-                    total += (0.0 if prices[k] != prices[k] else prices[k]) * qty
-            if reason is None and any(q > shelf[it] for it, q in need.items()):
-                reason = "short_stock"
-            if reason is None:
-                for it, q in need.items():
-                    shelf[it] -= q
-            out.append((baskets[i], vendor, int(firsts[i]), "accepted" if reason is None else "rejected", reason,
-                        j - i, int(sum(need.values())) if reason is None else 0,
-                        round(total, 2) if reason is None else None))
-            i = j
-    frame = pd.DataFrame(out, columns=["basket_id", "vendor_id", "first_seq", "status", "reason", "lines", "units",
-                                       "total"])
-    frame["total"] = frame["total"].map(lambda v: None if v is None or v != v else Decimal(str(v)))
-    return frame
-
-
 def checkout_baskets(lines: DataFrame, inventory: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Debit stock for sale baskets in order; an unshelved item or short stock fails the whole basket.
 
-    Baskets are folded per vendor with the vendor's shelf (a cogrouped pandas
-    function): one vendor's lines must fit in an executor's memory.
+    ``lines``: seq, basket_id, vendor_id, item_id, quantity. Baskets are taken
+    in the order of their first line. A basket with an unshelved item or a
+    quantity that is not positive fails on its own. The rest is an ordered fold
+    (a failed basket takes nothing), computed in rounds without gathering a
+    shop's baskets anywhere. Running totals per (shop, item) in basket order
+    assume every earlier basket is accepted, the most stock they could use:
+
+    1. a basket needing more of an item than is left now never fits later
+       (stock only falls): it fails;
+    2. a basket whose running totals stay within stock on all its items fits
+       whatever happens to earlier baskets (a failure only leaves more): it is
+       accepted;
+    3. a basket that overdraws an item while every earlier basket on that item
+       was accepted in step 2 overdraws it for certain: it fails.
+
+    Stock falls by the accepted needs and the undecided baskets go to the next
+    round. The earliest undecided basket is always settled, so the rounds end;
+    they are few because most baskets are settled by the first one.
     Returns (one row per basket, stock after).
     """
-    from ..session import ship_package
-
-    ship_package(lines.sparkSession)
+    spark = lines.sparkSession
+    checkpoint_dir(spark)
     unique = lines.dropDuplicates(["seq"])
-    first = unique.groupBy("basket_id").agg(F.min("seq").alias("first_seq"))
-    priced = unique.join(first, "basket_id").join(items.select("item_id", "price"), "item_id", "left").select(
-        "basket_id", "vendor_id", "item_id", "quantity", "seq", "first_seq", F.col("price").cast("double"))
-    shelf = inventory.select("vendor_id", "item_id", "count")
-    baskets = priced.groupBy("vendor_id").cogroup(shelf.groupBy("vendor_id")).applyInPandas(
-        _checkout_vendor, BASKET_OUT)
-    sold = (unique.join(baskets.filter(F.col("status") == "accepted").select("basket_id"), "basket_id", "left_semi")
-            .groupBy("vendor_id", "item_id").agg(F.sum("quantity").alias("_sold")))
-    stock = (inventory.join(sold, ["vendor_id", "item_id"], "left")
-             .withColumn("count", (F.col("count") - F.coalesce("_sold", F.lit(0))).cast("long")).drop("_sold"))
-    return baskets, stock
+    pair = ["vendor_id", "item_id"]
+    baskets = unique.groupBy("basket_id").agg(
+        F.min("seq").alias("first_seq"), F.min_by("vendor_id", "seq").alias("_bvendor"),
+        F.count(F.lit(1)).alias("lines"))
+    shelf = inventory.select(*pair, F.lit(True).alias("_shelved"))
+    checked = unique.join(shelf, pair, "left").withColumn(
+        "_static", F.when(F.col("_shelved").isNull(), "not_shelved")
+        .when(F.col("quantity").isNull() | (F.col("quantity") <= 0), "bad_quantity"))
+    static = checked.filter(F.col("_static").isNotNull()).groupBy("basket_id").agg(
+        F.min_by("_static", "seq").alias("_static"))
+    need = (checked.join(static, "basket_id", "left_anti").join(baskets, "basket_id")
+            .groupBy("basket_id", "first_seq", "_bvendor", *pair).agg(F.sum("quantity").alias("need"))
+            .checkpoint(eager=True))
+    stock = inventory.select(*pair, F.col("count").alias("_left")).checkpoint(eager=True)
+    accepted, short = [], []
+    todo = need
+    while True:
+        cur = todo.join(stock, pair)
+        hopeless = cur.filter(F.col("need") > F.col("_left")).select("basket_id").distinct()
+        rest = cur.join(hopeless, "basket_id", "left_anti")
+        upto = Window.partitionBy(*pair).orderBy("first_seq").rowsBetween(Window.unboundedPreceding, 0)
+        rest = rest.withColumn("_over", F.sum("need").over(upto) > F.col("_left"))
+        tainted = rest.groupBy("basket_id").agg(F.max(F.col("_over").cast("int")).alias("_tainted"))
+        rest = rest.join(tainted, "basket_id")
+        first_tainted = rest.filter(F.col("_tainted") == 1).groupBy(*pair).agg(
+            F.min("first_seq").alias("_first_tainted"))
+        # Each round's results are checkpointed so that plans stay one round deep.
+        rest = rest.join(first_tainted, pair, "left").checkpoint(eager=True)
+        ok_now = rest.filter(F.col("_tainted") == 0).select("basket_id").distinct().checkpoint(eager=True)
+        failed = rest.filter(F.col("_over") & (F.col("first_seq") == F.col("_first_tainted"))).select(
+            "basket_id").distinct()
+        short_now = failed.unionByName(hopeless).distinct().checkpoint(eager=True)
+        accepted.append(ok_now)
+        short.append(short_now)
+        taken = rest.join(ok_now, "basket_id", "left_semi").groupBy(*pair).agg(F.sum("need").alias("_taken"))
+        stock = (stock.join(taken, pair, "left")
+                 .select(*pair, (F.col("_left") - F.coalesce("_taken", F.lit(0))).alias("_left"))
+                 .checkpoint(eager=True))
+        todo = (todo.join(ok_now, "basket_id", "left_anti").join(short_now, "basket_id", "left_anti")
+                .checkpoint(eager=True))
+        if todo.isEmpty():
+            break
+    ok_ids = reduce(DataFrame.unionByName, accepted).withColumn("_ok", F.lit(True)).checkpoint(eager=True)
+    short_ids = reduce(DataFrame.unionByName, short).withColumn("_short", F.lit(True)).checkpoint(eager=True)
+    final_stock = stock
+    price = items.select("item_id", "price")
+    amounts = (unique.join(ok_ids, "basket_id").join(price, "item_id", "left")
+               .groupBy("basket_id").agg(F.sum("quantity").alias("_units"),
+                                         F.sum(F.col("quantity") * F.coalesce("price", F.lit(0))).alias("_total")))
+    reason = F.coalesce(F.col("_static"), F.when(F.col("_short").isNotNull(), F.lit("short_stock")))
+    result = (baskets.join(static, "basket_id", "left").join(ok_ids, "basket_id", "left")
+              .join(short_ids, "basket_id", "left").join(amounts, "basket_id", "left")
+              .select("basket_id", F.col("_bvendor").alias("vendor_id"), "first_seq",
+                      F.when(F.col("_ok").isNotNull(), "accepted").otherwise("rejected").alias("status"),
+                      F.when(F.col("_ok").isNull(), reason).alias("reason"), F.col("lines").cast("long"),
+                      F.coalesce("_units", F.lit(0)).cast("long").alias("units"),
+                      F.col("_total").cast("decimal(20,2)").alias("total")))
+    after = (inventory.join(final_stock, pair, "left")
+             .withColumn("count", F.coalesce("_left", "count").cast("long")).drop("_left"))
+    return result, after
 
 
 def submit_restock_requests(events: DataFrame, requests: DataFrame, vendors: DataFrame

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from parkline.operators import admissions, inventory, maintenance, memberships, ride_status
@@ -42,11 +43,12 @@ def test_destock_rejects_consume_nothing(spark):
     assert {(r.vendor_id, r.item_id): r["count"] for r in after.collect()} == {(1, 1): 0, (2, 1): 0}
 
 
-def test_checkout_baskets_equal_a_sequential_loop(spark):
-    rng = random.Random(3)
-    stock_rows = [(i, v, rng.randint(0, 6), 10, 50) for v in (1, 2) for i in range(1, 5) if (i + v) % 4]
+@pytest.mark.parametrize("seed,n_baskets", [(3, 25), (4, 80), (5, 120)])
+def test_checkout_baskets_equal_a_sequential_loop(spark, seed, n_baskets):
+    rng = random.Random(seed)
+    stock_rows = [(i, v, rng.randint(0, 12), 10, 50) for v in (1, 2) for i in range(1, 5) if (i + v) % 4]
     lines, seq = [], 0
-    for b in range(25):
+    for b in range(n_baskets):
         vendor = rng.choice([1, 2])
         for _ in range(rng.randint(1, 3)):
             seq += 1

@@ -150,9 +150,6 @@ def apply_reassignments(work_orders: DataFrame, events: DataFrame) -> tuple[Data
     return orders, e.select("seq", "maintenance_id", "action", "actor_id", "new_employee_id", "outcome")
 
 
-RIDE_EVENT_OUT = "seq long, ride_id long, kind string, status_before string, status_after string"
-
-
 def next_status(status, kind: str, value):
     """One ride's status after one event.
 
@@ -185,27 +182,28 @@ def fan_out_events(events: DataFrame, rides: DataFrame) -> DataFrame:
     return own.unionByName(weather.select(*own.columns))
 
 
-def _replay_ride(key, pdf):
-    import pandas as pd
-
-    status = pdf["_initial"].iloc[0] if len(pdf) else None
-    out = []
-    for row in pdf.sort_values("seq").itertuples(index=False):
-        before = status
-        status = next_status(status, row.kind, row.value)
-        out.append((int(row.seq), int(row.ride_id), row.kind, before, status))
-    return pd.DataFrame(out, columns=["seq", "ride_id", "kind", "status_before", "status_after"])
-
-
 def replay_ride_status(rides: DataFrame, events: DataFrame) -> DataFrame:
     """Batch twin of the live ride-status stream: every event's effect on every ride it reaches.
 
-    The fold is per ride (a status is a single value, and each ride's log is
-    its own events plus the park-wide weather changes).
+    Set-based: after any event a ride's status is its last direct setting (or
+    its stored status), unless weather changes came after that setting and it
+    was OPEN or WEATHER CLOSURE, in which case the last weather change decides
+    (a closure gives WEATHER CLOSURE, a reopening OPEN). Running ``last`` values
+    per ride give both, with no row-by-row fold.
     """
-    from ..session import ship_package
-
-    ship_package(rides.sparkSession)
     log = fan_out_events(events.dropDuplicates(["seq"]), rides).join(
         rides.select("ride_id", F.col("ride_status").alias("_initial")), "ride_id")
-    return log.groupBy("ride_id").applyInPandas(_replay_ride, RIDE_EVENT_OUT)
+    upto = Window.partitionBy("ride_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    is_weather = F.col("kind") == "weather"
+    sets = F.when(~is_weather & F.col("value").isNotNull(), F.struct("seq", "value"))
+    moves = F.when(is_weather, F.struct("seq", "value"))
+    log = (log.withColumn("_set", F.last(sets, ignorenulls=True).over(upto))
+           .withColumn("_move", F.last(moves, ignorenulls=True).over(upto)))
+    base = F.coalesce(F.col("_set.value"), F.col("_initial"))
+    weather_after = F.col("_move").isNotNull() & (F.col("_set").isNull() | (F.col("_move.seq") > F.col("_set.seq")))
+    after = (F.when(weather_after & base.isin(*MOVABLE),
+                    F.when(F.col("_move.value") == "close", F.lit("WEATHER CLOSURE")).otherwise(F.lit("OPEN")))
+             .otherwise(base))
+    log = log.withColumn("status_after", after)
+    before = F.coalesce(F.lag("status_after").over(Window.partitionBy("ride_id").orderBy("seq")), F.col("_initial"))
+    return log.select("seq", "ride_id", "kind", before.alias("status_before"), "status_after")

@@ -196,3 +196,27 @@ def test_assignment_equals_a_sequential_loop(spark):
             else:
                 expected[m] = (None, None)
     assert got == expected
+
+
+def test_ride_status_replay_equals_a_sequential_loop(spark):
+    rng = random.Random(1)
+    statuses = ["OPEN", "CLOSED", "BROKEN", "WEATHER CLOSURE", None]
+    rides = [(i, rng.choice(statuses)) for i in range(1, 8)]
+    events = []
+    for seq in range(1, 150):
+        kind = rng.choice(["weather", "weather", "work_order", "manual"])
+        if kind == "weather":
+            events.append((seq, kind, None, rng.choice(["close", "reopen"])))
+        else:
+            events.append((seq, kind, rng.randint(1, 8), rng.choice(statuses)))
+    rdf = spark.createDataFrame(rides, "ride_id long, ride_status string")
+    edf = spark.createDataFrame(events, "seq long, kind string, ride_id long, value string")
+    got = {(r.seq, r.ride_id): (r.status_before, r.status_after)
+           for r in ride_status.replay_ride_status(rdf, edf).collect()}
+    expected = {}
+    for ride, status in rides:
+        for seq, kind, target, value in events:
+            if kind == "weather" or target == ride:
+                before, status = status, ride_status.next_status(status, kind, value)
+                expected[(seq, ride)] = (before, status)
+    assert got == expected

@@ -14,17 +14,25 @@ from pyspark.sql import functions as F
 from ..functions.numeric import score_spikes
 
 
-def daily_visitor_rollup(visits: DataFrame, runs: DataFrame) -> DataFrame:
+def visit_days(visits: DataFrame) -> DataFrame:
+    """One pass over the visits: per calendar day, visitors and net admission revenue.
+
+    Revenue sums ``ticket_price - discount_amount`` over rows where both are set.
+    """
+    net = F.col("ticket_price") - F.col("discount_amount")
+    return (visits.filter(F.col("visit_date").isNotNull())
+            .groupBy(F.to_date("visit_date").alias("date_rec"))
+            .agg(F.count(F.lit(1)).alias("visitor_count"), F.sum(net).alias("revenue")))
+
+
+def daily_visitor_rollup(visits: DataFrame, runs: DataFrame, by_day: DataFrame | None = None) -> DataFrame:
     """Visitors per calendar day; days with ride runs but no visits appear with 0.
 
     Both sides are reduced to one row per day (partial aggregation on each) and
-    merged with a union and a tiny final aggregate instead of a join.
+    merged with a union and a tiny final aggregate instead of a join. ``by_day``
+    (from ``visit_days``) lets a caller share one pass over the visits.
     """
-    by_visits = (
-        visits.filter(F.col("visit_date").isNotNull())
-        .groupBy(F.to_date("visit_date").alias("date_rec"))
-        .agg(F.count(F.lit(1)).alias("visitor_count"))
-    )
+    by_visits = (by_day if by_day is not None else visit_days(visits)).select("date_rec", "visitor_count")
     by_runs = runs.select(F.to_date("ts").alias("date_rec")).filter(F.col("date_rec").isNotNull()).distinct() \
         .select("date_rec", F.lit(0).cast("long").alias("visitor_count"))
     return by_visits.unionByName(by_runs).groupBy("date_rec").agg(

@@ -15,9 +15,9 @@ from .promotions import best_discount_by_day
 
 
 def day_totals(daily: DataFrame, riders_per_day: DataFrame) -> DataFrame:
-    """The daily visitor table with riders and runs (0 for a day without runs)."""
+    """The daily visitor table (and any extra columns it carries) with riders and runs, 0 without runs."""
     return daily.join(riders_per_day.withColumnRenamed("dat_date", "date_rec"), "date_rec", "left").select(
-        "date_rec", "visitor_count",
+        *daily.columns,
         F.coalesce("riders", F.lit(0)).cast("long").alias("riders"),
         F.coalesce("runs", F.lit(0)).cast("long").alias("runs"),
     )
@@ -119,21 +119,26 @@ def demand_factors(daily: DataFrame, weather: DataFrame, base: int = 50) -> Data
     )
 
 
-def daily_scorecard(totals: DataFrame, visits: DataFrame, weather: DataFrame, promotions: DataFrame) -> DataFrame:
-    """One row per park day: visitors, runs, riders, net revenue, weather and best discount."""
-    revenue = (
-        visits.filter(F.col("visit_date").isNotNull() & F.col("ticket_price").isNotNull()
-                      & F.col("discount_amount").isNotNull())
-        .groupBy(F.to_date("visit_date").alias("date_rec"))
-        .agg(F.sum(F.col("ticket_price") - F.col("discount_amount")).alias("_rev"))
-    )
+def daily_scorecard(by_day: DataFrame, runs: DataFrame, riders_per_day: DataFrame, weather: DataFrame,
+                    promotions: DataFrame) -> DataFrame:
+    """One row per park day: visitors, runs, riders, net revenue, weather and best discount.
+
+    ``by_day`` is the per-day visit aggregate (``attendance.visit_days``); days
+    are those of the daily visitor table (visit days plus days with ride runs).
+    Visitors and revenue come from the same single pass over the visits.
+    """
+    run_days = runs.select(F.to_date("ts").alias("date_rec")).filter(F.col("date_rec").isNotNull()).distinct()
+    days = by_day.join(run_days, "date_rec", "full_outer").select(
+        "date_rec", F.coalesce("visitor_count", F.lit(0)).cast("long").alias("visitor_count"),
+        F.col("revenue").alias("_rev"))
+    totals = day_totals(days, riders_per_day)
     wx = weather.groupBy(F.to_date("event_date").alias("date_rec")).agg(
         F.array_sort(F.collect_set("weather_type")).alias("_types"),
         F.max(F.col("park_closure").cast("int")).alias("_closure"),
     )
     best = best_discount_by_day(promotions).select(F.col("day").alias("date_rec"), F.col("discount_percent").alias("_p"))
     return (
-        totals.join(revenue, "date_rec", "left").join(wx, "date_rec", "left").join(best, "date_rec", "left")
+        totals.join(wx, "date_rec", "left").join(best, "date_rec", "left")
         .select(
             "date_rec", "visitor_count", "runs", "riders",
             F.coalesce("_rev", F.lit(0)).cast("decimal(20,2)").alias("net_revenue"),
@@ -217,3 +222,31 @@ SELECT tot.date_rec, CAST(tot.visitor_count AS BIGINT) AS visitors, CAST(tot.run
   coalesce(wx.c, false) AS closure, CAST(coalesce(bp.p, 0) AS DECIMAL(10,2)) AS best_discount
 FROM tot LEFT JOIN rev ON rev.d = tot.date_rec LEFT JOIN wx ON wx.d = tot.date_rec LEFT JOIN bp ON bp.d = tot.date_rec
 """
+
+
+def ride_weather_factors(daily_ride: DataFrame, rides: DataFrame, weather: DataFrame) -> DataFrame:
+    """Weather multiplier of each ride-day: 0 on a closure day; rain halves coasters and water rides;
+    a heatwave lifts water rides by half; otherwise 1. Rain wins over a heatwave on the same day."""
+    days = weather.groupBy(F.to_date("event_date").alias("dat_date")).agg(
+        F.max(F.col("park_closure").cast("int")).alias("_closure"),
+        F.max((F.col("weather_type") == "Rain").cast("int")).alias("_rain"),
+        F.max((F.col("weather_type") == "Heatwave").cast("int")).alias("_heat"))
+    rows = daily_ride.join(rides.select("ride_id", "ride_type"), "ride_id", "left").join(days, "dat_date", "left")
+    t = F.col("ride_type")
+    factor = (F.when(F.col("_closure") == 1, 0.0)
+              .when((F.col("_rain") == 1) & t.isin("Rollercoaster", "Water Ride"), 0.5)
+              .when((F.col("_heat") == 1) & (t == "Water Ride"), 1.5)
+              .otherwise(1.0))
+    return rows.select("ride_id", "dat_date", "ride_type", "run_count", "ride_count", factor.alias("weather_factor"))
+
+
+RIDE_WEATHER_FACTORS_SQL = "WITH " + _DAILY_CTE + """,
+dr AS (SELECT ride_id, CAST(ts AS DATE) AS dat_date, count(*) AS run_count, CAST(sum(rider_count) AS BIGINT) AS ride_count
+       FROM ok GROUP BY 1, 2),
+wd AS (SELECT CAST(event_date AS DATE) AS d, bool_or(park_closure) AS c, bool_or(weather_type = 'Rain') AS r,
+         bool_or(weather_type = 'Heatwave') AS h FROM weather_events GROUP BY 1)
+SELECT dr.ride_id, dr.dat_date, rides.ride_type, dr.run_count, dr.ride_count,
+  CASE WHEN wd.c THEN 0.0 WHEN wd.r AND rides.ride_type IN ('Rollercoaster', 'Water Ride') THEN 0.5
+       WHEN wd.h AND rides.ride_type = 'Water Ride' THEN 1.5 ELSE 1.0 END AS weather_factor
+FROM dr LEFT JOIN rides USING (ride_id) LEFT JOIN wd ON wd.d = dr.dat_date
+"""

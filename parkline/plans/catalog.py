@@ -79,4 +79,5 @@ SQL_CHECKED = {
     "attendance_counts": (reports.attendance_counts, attendance.ATTENDANCE_COUNTS_SQL),
     "top_rides_per_month": (reports.top_rides_per_month, rides.TOP_RIDES_PER_MONTH_SQL),
     "visit_log": (member_jobs.visit_log, members.VISIT_LOG_SQL),
+    "ride_weather_factors": (reports.ride_weather_factors, closures.RIDE_WEATHER_FACTORS_SQL),
 }

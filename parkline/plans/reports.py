@@ -127,7 +127,8 @@ def demand_factors(spark: SparkSession, source: str) -> DataFrame:
 
 def daily_scorecard(spark: SparkSession, source: str) -> DataFrame:
     t = _tables(spark, source)
-    return closures.daily_scorecard(_totals(t), t.visits, t.weather_events, t.promotions)
+    return closures.daily_scorecard(attendance.visit_days(t.visits), t.ride_runs, rides.daily_riders(_daily_ride(t)),
+                                    t.weather_events, t.promotions)
 
 
 def best_promotion(spark: SparkSession, source: str) -> DataFrame:
@@ -162,3 +163,9 @@ def top_rides_per_month(spark: SparkSession, source: str, k: int = 3) -> DataFra
     t = _tables(spark, source)
     popularity = rides.ride_popularity(rides.accepted_runs(t.ride_runs, t.rides), t.rides, t.locations)
     return rides.top_rides_per_month(popularity, k)
+
+
+def ride_weather_factors(spark: SparkSession, source: str) -> DataFrame:
+    """Weather multiplier of every ride-day in the daily ride table."""
+    t = _tables(spark, source)
+    return closures.ride_weather_factors(_daily_ride(t), t.rides, t.weather_events)

@@ -45,3 +45,7 @@ def test_dispatch_log_is_aggregated_before_its_shuffles(spark, sf001):
 def test_batch_jobs_run_no_row_at_a_time_python(spark, sf001, job):
     plan = plan_text(job(spark, sf001))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_scorecard_scans_visits_once(spark, sf001):
+    assert plan_text(reports.daily_scorecard(spark, sf001)).count("visits.parquet") == 1

@@ -57,7 +57,7 @@ def ingest_visits(spark: SparkSession, source: str) -> DataFrame:
     try:
         clean = checked.filter(F.size("rules") == 0).drop("rules").withColumn(
             "visit_year", F.year("visit_date")).withColumn("visit_month", F.month("visit_date"))
-        write_table(clean, "visits_clean", partition_by=["visit_year", "visit_month"])
+        write_table(clean, "visits_clean", partition_by=["visit_year", "visit_month"], replace_partitions_only=True)
         bad = checked.filter(F.size("rules") > 0)
         path = write_table(bad, "visits_quarantine")
     finally:

@@ -13,13 +13,18 @@ from ..session import table_path
 
 
 def write_table(df: DataFrame, name: str, partition_by: list[str] | None = None,
-                mode: str = "overwrite", path: str | None = None) -> str:
-    """Write ``df`` as the named result table and return its location."""
+                mode: str = "overwrite", path: str | None = None, replace_partitions_only: bool = False) -> str:
+    """Write ``df`` as the named result table and return its location.
+
+    An overwrite replaces the whole table, unless ``replace_partitions_only``:
+    then only the partitions present in ``df`` are replaced (incremental loads).
+    """
     spark = df.sparkSession
     target = path or table_path(spark, name)
     writer = df.write.mode(mode).format("parquet")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = writer.partitionBy(*partition_by).option(
+            "partitionOverwriteMode", "dynamic" if replace_partitions_only else "static")
     writer.save(target)
     return target
 

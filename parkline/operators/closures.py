@@ -32,11 +32,28 @@ def weekday_baseline(totals: DataFrame, weather: DataFrame) -> DataFrame:
     ).agg(
         F.avg(F.col("visitor_count").cast("double")).alias("baseline_visitors"),
         F.avg(F.col("riders").cast("double")).alias("baseline_riders"),
+        F.sum("visitor_count").alias("_sum_visitors"), F.sum("riders").alias("_sum_riders"),
+        F.count(F.lit(1)).alias("_days"),
     )
 
 
-def closure_impact_report(totals: DataFrame, weather: DataFrame) -> DataFrame:
-    """Per park-closure event: its day's actuals against the weekday baseline, signed."""
+# A (year, month, weekday) baseline averages at most 5 days, so 60 times any
+# baseline, and any impact, is a whole number: yearly sums are then exact.
+EXACT_SCALE = 60
+
+
+def _times_scale(actual, total, days):
+    """``EXACT_SCALE * (actual - total / days)`` as an exact integer (``total / days`` is 0 without days)."""
+    scaled = (total * EXACT_SCALE).cast("decimal(38,0)")
+    return (actual * EXACT_SCALE - F.when(days > 0, scaled / days).otherwise(0).cast("long")).cast("long")
+
+
+def closure_impact_report(totals: DataFrame, weather: DataFrame, exact: bool = False) -> DataFrame:
+    """Per park-closure event: its day's actuals against the weekday baseline, signed.
+
+    With ``exact``, two more columns carry 60 times each impact as an exact
+    integer, for totals that are rounded once.
+    """
     events = weather.filter(F.col("park_closure")).select(
         "weather_id", "event_date", "weather_type", F.to_date("event_date").alias("date_rec")
     )
@@ -50,20 +67,36 @@ def closure_impact_report(totals: DataFrame, weather: DataFrame) -> DataFrame:
     ar = F.coalesce("riders", F.lit(0)).cast("long")
     bv = F.coalesce("baseline_visitors", F.lit(0.0))
     br = F.coalesce("baseline_riders", F.lit(0.0))
-    return joined.select(
+    cols = [
         "weather_id", "event_date", "weather_type",
         av.alias("actual_visitors"), ar.alias("actual_riders"),
         bv.alias("baseline_visitors"), br.alias("baseline_riders"),
         (av - bv).alias("visitor_impact"), (ar - br).alias("rider_impact"),
-    )
+    ]
+    if exact:
+        days = F.coalesce("_days", F.lit(0))
+        cols += [_times_scale(av, F.col("_sum_visitors"), days).alias("_visitor_impact_x60"),
+                 _times_scale(ar, F.col("_sum_riders"), days).alias("_rider_impact_x60")]
+    return joined.select(*cols)
+
+
+def _half_up_from_scaled(total_x60):
+    """``floor(x + 0.5)`` of ``x = total_x60 / 60`` in exact integer arithmetic."""
+    shifted = total_x60 + F.lit(EXACT_SCALE // 2)
+    return ((shifted - F.pmod(shifted, F.lit(EXACT_SCALE))) / EXACT_SCALE).cast("long")
 
 
 def closure_impact_totals(report: DataFrame) -> DataFrame:
-    """Per year: summed signed impacts, rounded once as ``floor(x + 0.5)``."""
+    """Per year: summed signed impacts, rounded once as ``floor(x + 0.5)``.
+
+    ``report`` comes from ``closure_impact_report(..., exact=True)``: the sums
+    are taken over exact integers, so a total of exactly -2.5 gives -2 whatever
+    order the rows are added in.
+    """
     return report.groupBy(F.year("event_date").cast("int").alias("year")).agg(
         F.count(F.lit(1)).alias("events"),
-        js_round(F.sum("visitor_impact")).alias("visitor_impact"),
-        js_round(F.sum("rider_impact")).alias("rider_impact"),
+        _half_up_from_scaled(F.sum("_visitor_impact_x60")).alias("visitor_impact"),
+        _half_up_from_scaled(F.sum("_rider_impact_x60")).alias("rider_impact"),
     )
 
 
@@ -176,11 +209,19 @@ FROM ev LEFT JOIN tot ON tot.date_rec = ev.d
 LEFT JOIN base ON base.y = year(ev.d) AND base.m = month(ev.d) AND base.w = dayofweek(ev.d)
 """
 
-CLOSURE_IMPACT_TOTALS_SQL = """
-SELECT CAST(year(event_date) AS INTEGER) AS year, count(*) AS events,
-  CAST(floor(sum(visitor_impact) + 0.5) AS BIGINT) AS visitor_impact,
-  CAST(floor(sum(rider_impact) + 0.5) AS BIGINT) AS rider_impact
-FROM (""" + CLOSURE_IMPACT_REPORT_SQL + """) GROUP BY 1
+CLOSURE_IMPACT_TOTALS_SQL = "WITH " + _DAILY_CTE + """,
+cd AS (SELECT DISTINCT CAST(event_date AS DATE) AS d FROM weather_events WHERE park_closure),
+base AS (SELECT year(date_rec) AS y, month(date_rec) AS m, dayofweek(date_rec) AS w,
+           sum(visitor_count) AS sv, sum(riders) AS sr, count(*) AS n FROM tot WHERE date_rec NOT IN (SELECT d FROM cd) GROUP BY 1, 2, 3),
+ev AS (SELECT weather_id, event_date, CAST(event_date AS DATE) AS d FROM weather_events WHERE park_closure),
+x AS (SELECT year(ev.event_date) AS year,
+  coalesce(tot.visitor_count, 0) * 60 - coalesce(base.sv * 60 // base.n, 0) AS v60,
+  coalesce(tot.riders, 0) * 60 - coalesce(base.sr * 60 // base.n, 0) AS r60
+  FROM ev LEFT JOIN tot ON tot.date_rec = ev.d
+  LEFT JOIN base ON base.y = year(ev.d) AND base.m = month(ev.d) AND base.w = dayofweek(ev.d))
+SELECT CAST(year AS INTEGER) AS year, count(*) AS events,
+  CAST(floor((sum(v60) + 30) / 60) AS BIGINT) AS visitor_impact, CAST(floor((sum(r60) + 30) / 60) AS BIGINT) AS rider_impact
+FROM x GROUP BY 1
 """
 
 CLOSURE_LOSS_BY_TYPE_SQL = """

@@ -113,7 +113,8 @@ def closure_impact_report(spark: SparkSession, source: str) -> DataFrame:
 
 
 def closure_impact_totals(spark: SparkSession, source: str) -> DataFrame:
-    return closures.closure_impact_totals(closure_impact_report(spark, source))
+    t = _tables(spark, source)
+    return closures.closure_impact_totals(closures.closure_impact_report(_totals(t), t.weather_events, exact=True))
 
 
 def closure_loss_by_type(spark: SparkSession, source: str) -> DataFrame:

@@ -152,7 +152,7 @@ def test_closure_loss_rounds_half_up(spark):
         "date_rec date, visitor_count long, riders long, runs long")
     weather = _rows(spark, "weather_events", [dict(weather_id=1, event_date=dt.datetime(2025, 7, 15, 14, 0),
                                                    weather_type="Rain", park_closure=True)])
-    report = closures.closure_impact_report(totals, weather)
+    report = closures.closure_impact_report(totals, weather, exact=True)
     row = report.first()
     assert row.baseline_visitors == 102.5 and row.visitor_impact == -2.5
     assert closures.closure_impact_totals(report).first().visitor_impact == -2

@@ -100,12 +100,22 @@ def ride_totals(daily_ride: DataFrame, rides: DataFrame, as_of: str) -> DataFram
     )
 
 
-def ride_popularity(accepted: DataFrame, rides: DataFrame, locations: DataFrame) -> DataFrame:
+def ride_popularity(accepted: DataFrame, rides: DataFrame, locations: DataFrame, month: str | None = None,
+                    location_id: int | None = None, ride_type: str | None = None) -> DataFrame:
     """Riders per ride and month, ranked within the month with a top-five flag and share.
 
     Runs are summed per (month, ride) before any join, so the joins and the
-    window see one row per ride and month.
+    window see one row per ride and month. Optional filters: one month
+    (``yyyy-MM``, applied as a time range), an area and a ride type; the share
+    is then of the filtered total.
     """
+    if month:
+        start = F.to_timestamp_ntz(F.lit(f"{month}-01 00:00:00"))
+        accepted = accepted.filter((F.col("ts") >= start) & (F.col("ts") < start + F.expr("INTERVAL 1 MONTH")))
+    if location_id is not None:
+        rides = rides.filter(F.col("location_id") == F.lit(location_id))
+    if ride_type:
+        rides = rides.filter(F.col("ride_type") == F.lit(ride_type))
     monthly = (
         accepted.groupBy(F.date_format("ts", "yyyy-MM").alias("month"), "ride_id")
         .agg(F.sum("rider_count").alias("total_riders"))

@@ -197,3 +197,26 @@ def test_attendance_counts_filters(spark):
     assert {r.bucket: r.visitors for r in tier1.collect()} == {"2025-07": 2}
     at_loc = attendance_counts(visits, "2025-07-01", "week", _members(spark), emps, location=11, ticket=2)
     assert {r.bucket: r.visitors for r in at_loc.collect()} == {"2025-07-01": 1}
+
+
+def test_ride_popularity_filters_share_the_filtered_total(spark):
+    from parkline.operators import rides as ride_ops
+
+    t = dt.datetime(2025, 7, 3, 10)
+    runs = _rows(spark, "ride_runs", [
+        dict(seq=1, request_id="a", ts=t, ride_id=1, rider_count=30),
+        dict(seq=2, request_id="b", ts=t, ride_id=2, rider_count=10),
+        dict(seq=3, request_id="c", ts=t, ride_id=3, rider_count=60),
+        dict(seq=4, request_id="d", ts=dt.datetime(2025, 8, 1, 9), ride_id=1, rider_count=5),
+    ])
+    rides = _rows(spark, "rides", [dict(ride_id=1, ride_name="A", ride_type="Show", location_id=1),
+                                   dict(ride_id=2, ride_name="B", ride_type="Show", location_id=1),
+                                   dict(ride_id=3, ride_name="C", ride_type="Other", location_id=2)])
+    locations = _rows(spark, "locations", [dict(location_id=1, location_name="North"),
+                                           dict(location_id=2, location_name="South")])
+    accepted = ride_ops.accepted_runs(runs, rides)
+    got = {r.ride_id: (r.rank, r.share_pct) for r in
+           ride_ops.ride_popularity(accepted, rides, locations, month="2025-07", location_id=1).collect()}
+    assert got == {1: (1, 75.0), 2: (2, 25.0)}
+    shows = ride_ops.ride_popularity(accepted, rides, locations, ride_type="Show")
+    assert sorted((r.month, r.ride_id) for r in shows.collect()) == [("2025-07", 1), ("2025-07", 2), ("2025-08", 1)]

@@ -116,16 +116,41 @@ def member_activity(members: DataFrame, visits: DataFrame, as_of: str) -> DataFr
     )
 
 
-def member_directory(members: DataFrame, membership_types: DataFrame, visits: DataFrame, as_of: str) -> DataFrame:
+MEMBER_SORT_KEYS = ["membership_id", "first_name", "last_name", "email", "tier_name", "start_date", "end_date",
+                    "visit_count", "status"]
+
+
+def member_directory(members: DataFrame, membership_types: DataFrame, visits: DataFrame, as_of: str,
+                     tier: int | None = None, status: str | None = None, sort: str | None = None,
+                     descending: bool = False) -> DataFrame:
+    """Members with tier, ``MM/dd/yyyy`` term dates, visit count and status on ``as_of``.
+
+    Optional filters on tier and status; with ``sort`` (one of
+    ``MEMBER_SORT_KEYS``; others keep the default) a ``position`` column orders
+    the listing, ties by lower id, through a distributed sort.
+    """
     d = F.to_date(F.lit(as_of))
     tiers = membership_types.select("type_id", F.col("type_name").alias("tier_name"))
     rows = members.join(tiers, "type_id", "left").join(member_visit_stats(visits), "membership_id", "left")
-    return rows.select(
-        "membership_id", "first_name", "last_name", "email", "tier_name",
+    rows = rows.select(
+        "membership_id", "first_name", "last_name", "email", "tier_name", "start_date", "end_date", "type_id",
         us_date("start_date").alias("start_text"), us_date("end_date").alias("end_text"),
         F.coalesce("visits", F.lit(0)).cast("long").alias("visit_count"),
         F.when(F.col("end_date") >= d, "Active").otherwise("Expired").alias("status"),
     )
+    if tier is not None:
+        rows = rows.filter(F.col("type_id") == F.lit(tier))
+    if status:
+        rows = rows.filter(F.col("status") == F.lit(status))
+    cols = ["membership_id", "first_name", "last_name", "email", "tier_name", "start_text", "end_text",
+            "visit_count", "status"]
+    if sort is None:
+        return rows.select(*cols)
+    from ..functions.ordering import global_position
+
+    key = F.col(sort if sort in MEMBER_SORT_KEYS else "membership_id")
+    order = [key.desc_nulls_last() if descending else key.asc_nulls_first(), F.col("membership_id")]
+    return global_position(rows, order, "position").select(*cols, "position")
 
 
 def member_summary(members: DataFrame, as_of: str) -> DataFrame:

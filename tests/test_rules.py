@@ -220,3 +220,15 @@ def test_ride_popularity_filters_share_the_filtered_total(spark):
     assert got == {1: (1, 75.0), 2: (2, 25.0)}
     shows = ride_ops.ride_popularity(accepted, rides, locations, ride_type="Show")
     assert sorted((r.month, r.ride_id) for r in shows.collect()) == [("2025-07", 1), ("2025-07", 2), ("2025-08", 1)]
+
+
+def test_member_directory_filters_and_sorts(spark):
+    tiers = _rows(spark, "membership_types", [dict(type_id=1, type_name="Duo", base_price=Decimal("1.00"),
+                                                   base_members=2, guest_pass_limit=0, is_active=True,
+                                                   blackout_dates=[])])
+    visits = _rows(spark, "visits", [dict(visit_id=1, ticket_type_id=1, membership_id=3)])
+    out = members.member_directory(_members(spark), tiers, visits, "2025-06-30", status="Active", sort="last_name",
+                                   descending=True)
+    assert [(r.membership_id, r.position) for r in out.orderBy("position").collect()] == [(1, 1), (2, 2)]
+    plain = members.member_directory(_members(spark), tiers, visits, "2025-06-30")
+    assert {r.membership_id: r.visit_count for r in plain.collect()} == {1: 0, 2: 0, 3: 1}

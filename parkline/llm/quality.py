@@ -13,7 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .text import WORD, let, table, word_chars, words
+from .text import WORD, let, packed, table, word_chars, words
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
@@ -129,7 +129,7 @@ def safe_cutoffs(docs: DataFrame, labels: DataFrame, limit: float = 0.01, risk:
 
 
 def judge(docs: DataFrame, labels: DataFrame, limit: float = 0.01, risk: float = 0.05) -> DataFrame:
-    """Add ``measures``, ``base_failed`` and ``kept`` to every row of ``docs`` (doc_id, lang, text).
+    """``row`` (the whole input row), ``measures``, ``base_failed`` and ``kept`` for every row of ``docs``.
 
     NULL and empty texts have no words and fail the base rules. A NULL language is a stratum of its own.
     Without labels no cutoff is proven, and only the base rules reject.
@@ -137,7 +137,8 @@ def judge(docs: DataFrame, labels: DataFrame, limit: float = 0.01, risk: float =
     cut = safe_cutoffs(docs, labels, limit, risk).groupBy("lang").agg(
         *[F.max(F.when(F.col("rule") == rule, F.col("cutoff"))).alias(rule) for rule in CUTOFFS])
     cut = F.broadcast(cut.select(F.struct("*").alias("_cutoffs")))  # one row per stratum
-    judged = docs.withColumn("measures", measures(F.col("text"))).withColumn("base_failed", base_failed(F.col("measures")))
+    judged = docs.select(packed(docs), F.col("lang").alias("lang"), measures(F.col("text")).alias("measures"))
+    judged = judged.withColumn("base_failed", base_failed(F.col("measures")))
     judged = judged.join(cut, F.col("lang").eqNullSafe(F.col("_cutoffs.lang")), "left")
     m = F.col("measures")
     found = {"symbols_per_word": m["n_symbols"] / F.greatest(m["n_words"], F.lit(1)),
@@ -145,12 +146,17 @@ def judge(docs: DataFrame, labels: DataFrame, limit: float = 0.01, risk: float =
     over = F.lit(False)
     for rule, ratio in found.items():
         over = over | F.coalesce(ratio > F.col(f"_cutoffs.{rule}"), F.lit(False))
-    return judged.withColumn("kept", ~F.col("base_failed") & ~over).drop("_cutoffs")
+    return judged.select("row", "measures", "base_failed", (~F.col("base_failed") & ~over).alias("kept"))
+
+
+def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that pass the rules, as they are."""
+    return judge(docs, labels).filter("kept").select("row.*")
 
 
 def judge_documents(spark, folder: str) -> DataFrame:
     """Measures and verdict of every document, with cutoffs learned from the labelled ones."""
     docs = table(spark, folder, "documents").select("doc_id", "lang", "text")
     judged = judge(docs, table(spark, folder, "labels"))
-    return judged.select("doc_id", "measures.n_words", "measures.word_chars", "measures.n_symbols",
+    return judged.select("row.doc_id", "measures.n_words", "measures.word_chars", "measures.n_symbols",
                          "measures.n_dup_lines", "measures.n_repeat_words", "base_failed", "kept")

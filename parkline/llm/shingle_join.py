@@ -2,9 +2,10 @@
 
 Two sets of sizes a and b with Jaccard similarity t or more differ in at most (a + b)(1 - t)/(1 + t) shingles. Sets
 are put in size bands, and for each band the shingle domain is cut into more parts than two similar sets of the
-band can differ in, so they agree on a whole part. Every part's content is a signature. Sets that share a signature
-with the least set that has it form that set's family; all links lie inside families, where sets are compared
-block by block.
+band can differ in, so they agree on a whole part. Every part's content is a signature. Shingles found in many
+documents are left out of the domain: sets differ in no more of what remains, and shared boilerplate makes no
+signatures. Sets that share a signature with the least set that has it form that set's family; all links lie inside
+families, where sets are compared block by block.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from .text import packed, table
 SHINGLE = 5
 PERCENT = 80  # least similarity
 BLOCK = 1000  # sets compared at once
+COMMON = 200_000  # most shingles left out of the domain; the result is the same for any choice
 _U = np.uint64
 _STEP, _MIX = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9
 
@@ -91,8 +93,8 @@ def bands(longest: int, percent: int = PERCENT) -> np.ndarray:
 _BANDS = bands(1 << 40)
 
 
-def signatures(members: np.ndarray, percent: int = PERCENT) -> np.ndarray:
-    """Signatures of a set: two sets that are similar enough share at least one.
+def signatures(members: np.ndarray, common: np.ndarray, percent: int = PERCENT) -> np.ndarray:
+    """Signatures of a set over the domain without ``common``: two similar sets share at least one.
 
     A set takes part in its own band and the next, where its larger partners are. Empty parts are no signatures.
     A set with too few filled parts to be sure of a common one also gives the first members by hash that any similar
@@ -100,12 +102,15 @@ def signatures(members: np.ndarray, percent: int = PERCENT) -> np.ndarray:
     """
     size, found, unsure = len(members), [], False
     own = int(np.searchsorted(_BANDS, size, side="right")) - 1
-    running = np.concatenate([[_U(0)], np.cumsum(_mixed(members), dtype="u8")])
+    rest = members
+    if len(common):
+        rest = members[common[np.minimum(np.searchsorted(common, members), len(common) - 1)] != members]
+    running = np.concatenate([[_U(0)], np.cumsum(_mixed(rest), dtype="u8")])
     for band in (own, own + 1):
         differ = 2 * (int(_BANDS[band + 1]) - 1) * (100 - percent) // (100 + percent)
         parts = differ + 1 + differ * 15 // 100
         bounds = np.arange(1, parts, dtype="u8") * _U((2 ** 64 - 1) // parts)
-        at = np.concatenate([[0], np.searchsorted(members, bounds), [size]])
+        at = np.concatenate([[0], np.searchsorted(rest, bounds), [len(rest)]])
         filled = np.flatnonzero(at[1:] > at[:-1])
         unsure |= len(filled) <= differ
         content = running[at[filled + 1]] - running[at[filled]]
@@ -157,13 +162,28 @@ def describe(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, set_id long")
 
 
+def common_shingles(docs: DataFrame, least: int = 5) -> np.ndarray:
+    """Shingles that occur in ``least`` or more different sets of one batch of rows, the most frequent ``COMMON`` of them."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = {s.tobytes(): s for t in _texts(batch) if len(s := shingles(t)) > 3}
+            if sets:
+                found, times = np.unique(np.concatenate(list(sets.values())), return_counts=True)
+                yield pa.record_batch({"shingle": found[times >= least].view("i8"), "times": times[times >= least]})
+    counted = docs.select("text").mapInArrow(count, "shingle long, times long").groupBy("shingle").agg(F.sum("times").alias("n"))
+    top = counted.orderBy(F.desc("n"), "shingle").limit(COMMON).select("shingle").toArrow()["shingle"].to_numpy()
+    return np.sort(top.view("u8"))
+
+
 def families(docs: DataFrame) -> DataFrame:
     """(family, set_id): sets that share a signature with the set ``family``, itself included."""
+    common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs))  # at most COMMON numbers
+
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [s for t in _texts(batch) if len(s := shingles(t)) > 3]  # smaller sets are similar only if equal
             ids = {set_id(s): s for s in sets}
-            signed = [signatures(s) for s in ids.values()]
+            signed = [signatures(s, common.value) for s in ids.values()]
             if signed:
                 yield pa.record_batch({
                     "signature": pa.array(np.concatenate(signed).view("i8")),
@@ -180,14 +200,25 @@ def families(docs: DataFrame) -> DataFrame:
             begin = np.maximum.accumulate(np.where(new, np.arange(len(new)), -1))
             family = np.where(begin >= 0, sets[begin], head if head is not None else 0)
             last, head = signature[-1], family[-1]
-            pairs = pd.DataFrame({"family": family, "set_id": sets})[family != sets].drop_duplicates()
+            other = family != sets
+            heads = np.unique(family[other])
+            pairs = pd.DataFrame({"family": np.concatenate([family[other], heads]),
+                                  "set_id": np.concatenate([sets[other], heads])}).drop_duplicates()
             yield pa.RecordBatch.from_pandas(pairs, preserve_index=False)
 
     signed = docs.select("text").mapInArrow(sign, "signature long, set_id long")
     ordered = signed.repartition("signature").sortWithinPartitions("signature", "set_id")
-    members = ordered.mapInArrow(group, "family long, set_id long").distinct()
-    heads = members.select("family", F.col("family").alias("set_id")).distinct()
-    return members.unionByName(heads)
+    return ordered.mapInArrow(group, "family long, set_id long").distinct()
+
+
+def set_texts(docs: DataFrame) -> DataFrame:
+    """(set_id, text): one of the texts of every set."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [shingles(t) for t in _texts(batch)]
+            ids = pa.array([set_id(s) if len(s) > 3 else None for s in sets], pa.int64())
+            yield pa.RecordBatch.from_arrays([ids, batch["text"]], ["set_id", "text"]).filter(ids.is_valid())
+    return docs.select("text").mapInArrow(run, "set_id long, text string").dropDuplicates(["set_id"])
 
 
 def family_links(members: DataFrame, texts: DataFrame) -> DataFrame:
@@ -231,15 +262,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     ``component_id`` is the least doc_id reachable over links of 80 % similarity or more. Rows without words, NULL
     texts included, link with nothing and are their own component. Equal sets form one class before any comparison,
-    so copies cost nothing. Rows with one doc_id are told apart by their text.
+    so copies cost nothing.
     """
     checkpoint_dir(docs.sparkSession)
     described = describe(docs).checkpoint()
     members = families(docs).checkpoint()
     least = described.filter("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("least"))
-    holders = members.select("set_id").distinct().join(least, "set_id")
-    texts = docs.select("doc_id", "text").join(holders, F.col("doc_id") == F.col("least")).select("set_id", "text")
-    found = components(family_links(members, texts)).withColumnRenamed("node", "set_id")
+    found = components(family_links(members, set_texts(docs))).withColumnRenamed("node", "set_id")
     classes = least.join(found, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     lowest = classes.groupBy("component").agg(F.min("least").alias("component_id"))
     named = classes.join(lowest, "component").select("set_id", "component_id")

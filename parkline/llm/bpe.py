@@ -46,10 +46,10 @@ def split_words(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
     body = np.frombuffer(texts.buffers()[2] or b"", "u1")[offsets[0]:offsets[-1]]
     starts = offsets - offsets[0]
     at = np.flatnonzero(body == 0x20)
-    at = at[at > 2]
-    before = body[at - 1]
-    narrow_space = (body[at - 2] == 0xC2) & ((before == 0x85) | (before == 0xA0))
-    maybe_wide_space = (body[at - 3] >= 0xE1) & (body[at - 3] <= 0xE3)
+    # Bytes before the space, read only as far as they belong to one character of the same text.
+    before, second, third = body[at - 1], body[at - 2], body[at - 3]
+    narrow_space = (second == 0xC2) & ((before == 0x85) | (before == 0xA0))
+    maybe_wide_space = (second >= 0x80) & (second < 0xC0) & (third >= 0xE1) & (third <= 0xE3)
     at = at[(before > 0x20) & ((before < 0x80) | ~(narrow_space | maybe_wide_space))]
     begins = np.zeros(len(body) + 1, bool)
     begins[at] = begins[starts] = True

@@ -18,7 +18,10 @@ _LOW_BITS = (1 << 33) - 1  # monotonically_increasing_id keeps the row index in
 
 
 def global_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
-    """Add a 1-based position following ``order``, which must break every tie."""
+    """Add a 1-based position following ``order``, which must break every tie.
+
+    A column named ``position`` is an int, as listings return it; numbers under any other name are longs.
+    """
     spark = df.sparkSession
     checkpoint_dir(spark)
     ranked = (
@@ -36,7 +39,7 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position")
     ).select("_pid", "_offset")
     return (
         ranked.join(F.broadcast(offsets), "_pid")
-        .withColumn(name, (F.col("_offset") + F.col("_mid").bitwiseAND(F.lit(_LOW_BITS)) + 1).cast("int"))
+        .withColumn(name, (F.col("_offset") + F.col("_mid").bitwiseAND(F.lit(_LOW_BITS)) + 1).cast("int" if name == "position" else "long"))
         .drop("_pid", "_mid", "_offset")
     )
 

@@ -8,11 +8,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _accent_table(first: int = 0x00C0, last: int = 0x024F) -> tuple[str, str]:
+def _accent_table(first: int = 0x00C0, last: int = 0x1EFF) -> tuple[str, str]:
     """Lower-case Latin letters that decompose into a base letter plus combining marks.
 
     Built by rule from Unicode canonical decomposition (Latin-1 Supplement to
-    Latin Extended-B), which is what "strip accents" means: letters such as
+    Latin Extended Additional), which is what "strip accents" means: letters such as
     ``ø`` or ``ł`` that have no decomposition stay as they are.
     """
     accented, plain = [], []
@@ -28,12 +28,14 @@ def _accent_table(first: int = 0x00C0, last: int = 0x024F) -> tuple[str, str]:
 
 
 ACCENTED, PLAIN = _accent_table()
+COMBINING_MARKS = "".join(map(chr, range(0x0300, 0x0370)))
 
 
 def fold(col: Column | str) -> Column:
     """Lower-case and strip accents, so comparisons ignore case and accents."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.translate(F.lower(c), ACCENTED, PLAIN)
+    # Characters without a counterpart are dropped: accents typed as separate combining marks.
+    return F.translate(F.lower(c), ACCENTED + COMBINING_MARKS, PLAIN)
 
 
 def contains_term(col: Column | str, term: str) -> Column:

@@ -228,7 +228,7 @@ def visit_detail_log(visits: DataFrame, ticket_types: DataFrame, members: DataFr
     return rows.select(
         "visit_id", "visit_date", "ticket_name",
         F.when(F.col("_known"), F.col("_visitor")).otherwise("Day Guest").alias("visitor"),
-        F.when(F.col("_known"), F.col("_pub")).otherwise("N/A").alias("member_public_id"),
+        F.coalesce("_pub", F.lit("N/A")).alias("member_public_id"),
         F.coalesce("_staff", F.lit("System")).alias("staff"),
         (F.col("ticket_price") - F.col("discount_amount")).cast("decimal(11,2)").alias("net_paid"),
     )
@@ -358,7 +358,7 @@ FROM p LEFT JOIN membership_types t USING (type_id)
 VISIT_DETAIL_LOG_SQL = """
 SELECT v.visit_id, v.visit_date, t.type_name AS ticket_name,
   CASE WHEN m.membership_id IS NOT NULL THEN m.first_name || ' ' || m.last_name ELSE 'Day Guest' END AS visitor,
-  CASE WHEN m.membership_id IS NOT NULL THEN m.public_membership_id ELSE 'N/A' END AS member_public_id,
+  coalesce(m.public_membership_id, 'N/A') AS member_public_id,
   CASE WHEN e.employee_id IS NOT NULL THEN e.first_name || ' ' || e.last_name ELSE 'System' END AS staff,
   CAST(v.ticket_price - v.discount_amount AS DECIMAL(11,2)) AS net_paid
 FROM visits v LEFT JOIN ticket_types t USING (ticket_type_id) LEFT JOIN members m ON m.membership_id = v.membership_id
@@ -427,7 +427,7 @@ def visit_log(visits: DataFrame, ticket_types: DataFrame, members: DataFrame, em
 VISIT_LOG_SQL = """
 SELECT v.visit_id, v.visit_date, t.type_name AS ticket_name,
   CASE WHEN m.membership_id IS NOT NULL THEN m.first_name || ' ' || m.last_name ELSE 'Day Guest' END AS visitor,
-  CASE WHEN m.membership_id IS NOT NULL THEN m.public_membership_id ELSE 'N/A' END AS member_public_id,
+  coalesce(m.public_membership_id, 'N/A') AS member_public_id,
   CASE WHEN e.employee_id IS NOT NULL THEN e.first_name || ' ' || e.last_name ELSE 'System' END AS staff,
   CAST(v.ticket_price - v.discount_amount AS DECIMAL(11,2)) AS net_paid
 FROM visits v LEFT JOIN ticket_types t USING (ticket_type_id) LEFT JOIN members m ON m.membership_id = v.membership_id

@@ -40,7 +40,7 @@ def enroll_members(applications: DataFrame, members: DataFrame, membership_types
     (array of first_name, last_name, date_of_birth). An application is refused
     when its tier is unknown (online: also inactive), when its e-mail is
     missing or already used by a member (online: also by an employee), or when
-    an earlier application in the batch claimed the same e-mail. Dependents get
+    an earlier valid application in the batch claimed the same e-mail. Dependents get
     no e-mail or phone. Returns (new member rows, new ledger rows, one row per
     application with status and reason).
     """
@@ -52,17 +52,18 @@ def enroll_members(applications: DataFrame, members: DataFrame, membership_types
     used_staff = employees.filter(F.col("email").isNotNull()).select(_norm_email("email").alias("_e")).distinct() \
         .withColumn("_staff_clash", F.lit(True))
     a = apps.withColumn("_e", _norm_email("email"))
-    first_claim = a.filter(F.col("_e").isNotNull()).groupBy("_e").agg(F.min("seq").alias("_first"))
-    a = (a.join(tiers, "type_id", "left").join(used_members, "_e", "left").join(used_staff, "_e", "left")
-         .join(first_claim, "_e", "left"))
+    a = a.join(tiers, "type_id", "left").join(used_members, "_e", "left").join(used_staff, "_e", "left")
     online = F.col("channel") == "online"
     reason = (F.when(F.col("base_price").isNull(), "unknown_tier")
               .when(online & ~F.coalesce(F.col("_tier_active"), F.lit(False)), "inactive_tier")
               .when(F.col("_e").isNull() | (F.col("_e") == ""), "missing_email")
               .when(F.col("_member_clash").isNotNull(), "email_in_use")
-              .when(online & F.col("_staff_clash").isNotNull(), "email_in_use")
-              .when(F.col("seq") != F.col("_first"), "duplicate_email"))
+              .when(online & F.col("_staff_clash").isNotNull(), "email_in_use"))
     a = a.withColumn("reason", reason)
+    # Only an application that is valid otherwise claims its e-mail.
+    first_claim = a.filter(F.col("reason").isNull()).groupBy("_e").agg(F.min("seq").alias("_first"))
+    a = a.join(first_claim, "_e", "left").withColumn(
+        "reason", F.coalesce("reason", F.when(F.col("seq") != F.col("_first"), "duplicate_email")))
     people = (F.lit(1) + F.coalesce(F.size("dependents"), F.lit(0))).cast("long")
     start = F.to_date("ts")
     end = F.when(online, add_one_year(start)).otherwise(F.date_sub(add_one_year(start), 1))

@@ -68,20 +68,13 @@ def active_weather_alerts(spark: SparkSession, source: str) -> DataFrame:
 
 
 def party_receipts(spark: SparkSession, source: str) -> DataFrame:
-    """One receipt per member party, written as JSON documents and returned flat."""
-    from pyspark.sql import functions as F
-
+    """One nested receipt per member party, as stored in JSON documents."""
     from ..sources.sinks import write_json
 
     t = _tables(spark, source)
     receipts = members.party_receipts(t.visits, t.members, t.membership_types, t.employees)
     path = write_json(receipts, "party_receipts")
-    stored = spark.read.schema(receipts.schema).json(path)
-    # Flat view: one row per receipt and attendee (a receipt with no other attendee keeps one row).
-    return stored.select(
-        "visit_group_id", "household_id", "primary_name", "tier_name", "masked_phone", "staff", "visited_at",
-        "guests", F.explode_outer("other_attendees").alias("a"),
-    ).select("*", F.col("a.membership_id").alias("attendee_id"), F.col("a.name").alias("attendee_name")).drop("a")
+    return spark.read.schema(receipts.schema).json(path)
 
 
 def visit_log(spark: SparkSession, source: str, bucket_start: str = "2025-06-30 00:00:00",

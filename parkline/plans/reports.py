@@ -9,6 +9,7 @@ the written table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import attendance, closures, promotions, rides
 from ..session import apply_defaults
@@ -67,20 +68,29 @@ def periodic_spikes(spark: SparkSession, source: str) -> DataFrame:
     return attendance.periodic_spikes(_daily(_tables(spark, source)))
 
 
-def ride_run_rollup(spark: SparkSession, source: str) -> DataFrame:
-    """Clean the dispatch log; write rejects and the daily ride table (adding into any stored one)."""
-    from ..session import table_path
+def ride_run_rollup(spark: SparkSession, source: str, load: str | None = None) -> DataFrame:
+    """Clean a dispatch log, write its rejects and add its counts into the daily ride table.
 
+    Counts are stored per load (by default named after the source), and the daily table sums all loads. Running a
+    load again replaces its own counts, so nothing is added twice. Returns the counts of this load.
+    """
+    from hashlib import sha1
+
+    load = load or sha1(source.rstrip("/").encode()).hexdigest()
     t = _tables(spark, source)
     classified = rides.classify_runs(t.ride_runs, t.rides).persist()
     try:
         rejects = classified.filter("reason IS NOT NULL").select("seq", "ride_id", "ts", "rider_count", "reason")
         write_table(rejects, "ride_run_rejects")
         increments = rides.daily_ride_counts(classified.filter("reason IS NULL").drop("reason"))
-        out = write_and_read(increments, "daily_ride", path=table_path(spark, "daily_ride"))
+        path = write_table(increments.withColumn("load", F.lit(f"load-{load}")), "daily_ride_loads", partition_by=["load"],
+                           replace_partitions_only=True)
     finally:
         classified.unpersist()
-    return out
+    loads = spark.read.parquet(path)
+    write_table(loads.groupBy("ride_id", "dat_date").agg(
+        F.sum("run_count").alias("run_count"), F.sum("ride_count").alias("ride_count")), "daily_ride")
+    return loads.filter(F.col("load") == f"load-{load}").select(*increments.columns)
 
 
 def ride_popularity_report(spark: SparkSession, source: str) -> DataFrame:

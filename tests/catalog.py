@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from ..operators import admissions, attendance, closures, listings, maintenance, members, promotions, quality, rides
-from . import admissions as admission_jobs
-from . import listings as listing_jobs
-from . import maintenance as maintenance_jobs
-from . import members as member_jobs
-from . import quality as quality_jobs
-from . import reports
+from parkline.operators import admissions, attendance, closures, listings, maintenance, members, promotions, quality, rides
+from parkline.plans import admissions as admission_jobs
+from parkline.plans import listings as listing_jobs
+from parkline.plans import maintenance as maintenance_jobs
+from parkline.plans import members as member_jobs
+from parkline.plans import quality as quality_jobs
+from parkline.plans import reports
 
 SQL_CHECKED = {
     "attendance_report": (reports.attendance_report, attendance.ATTENDANCE_REPORT_SQL),

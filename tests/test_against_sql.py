@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from parkline.plans import catalog
+from tests import catalog
 
 from .compare import check
 

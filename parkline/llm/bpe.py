@@ -3,7 +3,7 @@
 Documents are dealt to blocks and cut into words at spaces, where no token can reach across. Each block names
 its distinct words once, each distinct word of the corpus is encoded once, and the ids return to the blocks that use
 it, where every document's ids are put together by word position. Only distinct words are shuffled, not every
-occurrence. Decoding looks ids up in the token table, whose size is fixed by the vocabulary.
+occurrence, and texts, words and ids travel in compressed packs. Decoding looks ids up in the token table, whose size is fixed by the vocabulary.
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
+from itertools import chain
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +24,9 @@ from .text import packed, table
 
 # How texts are split before BPE.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_BYTES = 12 * 1024 * 1024  # text per block
+BLOCK_BYTES = 16 * 1024 * 1024  # text per block
+LEAST_BUCKETS = 64  # groups of words that are encoded together
+KNOWN_WORDS = 500_000  # encoded words that a task remembers
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -59,11 +63,34 @@ def split_words(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
     return words, np.searchsorted(cuts, starts)
 
 
+def _pack(table: pa.Table | pa.RecordBatch) -> bytes:
+    """A table as one compressed value, which is what gets shuffled."""
+    out = pa.BufferOutputStream()
+    with pa.ipc.new_stream(out, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write(table)
+    return out.getvalue().to_pybytes()
+
+
+def _unpack(packs: pa.ChunkedArray) -> pa.Table:
+    return pa.concat_tables(pa.ipc.open_stream(pack.as_buffer()).read_all() for pack in packs)
+
+
 def _whole(column: pa.ChunkedArray) -> pa.Array:
     joined = column.combine_chunks()
     return joined.chunk(0) if isinstance(joined, pa.ChunkedArray) else joined
 
 
+def vocabulary(words: pa.StringArray, buckets: int) -> tuple[pa.StringArray, np.ndarray]:
+    """The distinct words by bucket and then by bytes, and the number of words in each bucket.
+
+    The order depends on the words alone, so ids can return without the words that they belong to.
+    """
+    distinct = pc.unique(words)
+    distinct = distinct.take(pc.sort_indices(distinct))
+    bucket = np.array([crc32(w) % buckets for w in distinct.cast(pa.binary()).to_pylist()], "i8")
+    return distinct.take(pa.array(np.argsort(bucket, kind="stable"))), np.bincount(bucket, minlength=buckets)
+
+
 def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """``row`` (the input row) and ``ids``: each text's token ids as little-endian unsigned 32-bit integers.
 
@@ -73,57 +100,73 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = total // BLOCK_BYTES + 1
+    buckets = max(LEAST_BUCKETS, blocks // 8)
     keep = docs.drop("text")
-    dealt = docs.select(packed(keep), text.alias("text"), F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns]), F.lit(blocks))
-                        .alias("block")).repartition("block")
 
-    def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each block's words, without repeats inside a batch."""
+    def pack_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each block's rows of a batch as one pack."""
         for batch in batches:
-            if batch.num_rows:
-                words, first = split_words(batch["text"])
-                blocks = np.repeat(batch["block"].to_numpy(), np.diff(first))
-                pairs = pa.table({"block": blocks, "word": words})
-                yield from pairs.group_by(["block", "word"], use_threads=False).aggregate([]).to_batches()
+            order = np.argsort(batch["block"].to_numpy(), kind="stable")
+            found, starts = np.unique(batch["block"].to_numpy()[order], return_index=True)
+            rows = batch.select(["row", "text"]).take(pa.array(order))
+            for block, start, end in zip(found, starts, [*starts[1:], len(order)], strict=True):
+                yield pa.record_batch({"block": pa.array([block], pa.int64()),
+                                       "texts": pa.array([_pack(rows.slice(start, end - start))], pa.binary())})
+
+    def distinct_words(block: pa.Table) -> pa.Table:
+        """A block's distinct words, one pack for each bucket that has any."""
+        words, counts = vocabulary(split_words(_whole(_unpack(block["texts"])["text"]))[0], buckets)
+        ends = np.cumsum(counts)
+        used = np.flatnonzero(counts)
+        packs = [_pack(pa.table({"word": words.slice(ends[b] - counts[b], counts[b])})) for b in used]
+        return pa.table({"block": pa.array([block["block"][0].as_py()] * len(used), pa.int64()),
+                         "bucket": pa.array(used, pa.int64()), "words": pa.array(packs, pa.binary())})
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Encode words that arrive in order, each once, for all blocks that use it."""
+        """Encode each distinct word once for all blocks that use it: the words' id counts, then their ids."""
         import tiktoken
 
         bpe = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=shared.value, special_tokens={})
-        last, last_ids = None, []
+        known = {}
         for batch in batches:
-            runs = pc.run_end_encode(batch["word"])
-            words = runs.values.to_pylist()
-            found = [last_ids if w == last else bpe.encode_ordinary(w) for w in words]
-            if words:
-                last, last_ids = words[-1], found[-1]
-            found = pa.array(found, pa.list_(pa.uint32()))
-            packed_ids = pa.BinaryArray.from_buffers(pa.binary(), len(found), [
-                None, pa.py_buffer(found.offsets.to_numpy() * np.int32(4)), found.values.buffers()[1]])
-            ids = pc.run_end_decode(pa.RunEndEncodedArray.from_arrays(runs.run_ends, packed_ids))
-            yield pa.record_batch({"block": batch["block"], "word": batch["word"], "ids": ids})
-
-    used = dealt.mapInArrow(distinct_words, "block long, word string")
-    coded = used.repartition("word").sortWithinPartitions("word").mapInArrow(encode_words, "block long, word string, ids binary")
-
-    def assemble(texts: pa.Table, vocabulary: pa.Table) -> pa.Table:
+            for block, bucket, pack in zip(*batch.columns, strict=True):
+                if len(known) > KNOWN_WORDS:  # bounds memory; a word seen again later is encoded again
+                    known.clear()
+                found = []
+                for word in pa.ipc.open_stream(pack.as_buffer()).read_all()["word"].to_pylist():
+                    ids = known.get(word)
+                    if ids is None:
+                        ids = known[word] = tuple(bpe.encode_ordinary(word))
+                    found.append(ids)
+                coded = np.fromiter(chain(map(len, found), chain.from_iterable(found)), "u4")
+                yield pa.record_batch({"block": pa.array([block.as_py()], pa.int64()),
+                                       "bucket": pa.array([bucket.as_py()], pa.int64()),
+                                       "ids": pa.array([_pack(pa.table({"id": coded}))], pa.binary())})
+
+    def assemble(block: pa.Table, coded: pa.Table) -> pa.Table:
         """Put each document's ids together by word position."""
+        texts = _unpack(block["texts"])
         words, first = split_words(_whole(texts["text"]))
-        coded_ids = _whole(vocabulary["ids"])
-        used = pc.index_in(words, value_set=_whole(vocabulary["word"])).to_numpy(zero_copy_only=False)
-        offsets = np.frombuffer(coded_ids.buffers()[1], "<i4")[coded_ids.offset:coded_ids.offset + len(coded_ids) + 1] // 4
-        ids = np.frombuffer(coded_ids.buffers()[2] or b"", "<u4")
-        lengths = np.diff(offsets)[used]
-        ends = np.concatenate([[0], np.cumsum(lengths)])
+        distinct, counts = vocabulary(words, buckets)
+        coded = coded.sort_by("bucket")
+        parts = [(_unpack([pack])["id"].to_numpy(), counts[b]) for b, pack in zip(coded["bucket"].to_numpy(), coded["ids"])]
+        lengths = np.concatenate([np.empty(0, "u4"), *[p[:n] for p, n in parts]]).astype("i8")
+        ids = np.concatenate([np.empty(0, "u4"), *[p[n:] for p, n in parts]])
+        starts = np.cumsum(lengths) - lengths
+        used = pc.index_in(words, value_set=distinct).to_numpy(zero_copy_only=False)
+        ends = np.concatenate([[0], np.cumsum(lengths[used])])
         # The i-th id of a word lies i places after the word's first id in the vocabulary.
-        place = np.repeat((offsets[:-1][used] - ends[:-1]).astype("i4"), lengths)
-        place += np.arange(len(place), dtype="i4")
-        bounds = ends[first] * 4
+        place = np.repeat(starts[used] - ends[:-1], lengths[used])
+        place += np.arange(len(place))
         joined = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(texts), [
-            None, pa.py_buffer(bounds.astype("<i8")), pa.py_buffer(ids[place])])
+            None, pa.py_buffer((ends[first] * 4).astype("<i8")), pa.py_buffer(ids[place])])
         return pa.table({"row": texts["row"], "ids": joined.cast(pa.binary())})
 
+    dealt = (docs.select(packed(keep), text.alias("text"),
+                         F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns]), F.lit(blocks)).alias("block"))
+             .mapInArrow(pack_texts, "block long, texts binary").repartition("block"))
+    used = dealt.groupBy("block").applyInArrow(distinct_words, "block long, bucket long, words binary")
+    coded = used.repartition("bucket").mapInArrow(encode_words, "block long, bucket long, ids binary")
     row = docs.select(packed(keep)).schema["row"].dataType.simpleString()
     return dealt.groupBy("block").cogroup(coded.groupBy("block")).applyInArrow(assemble, f"row {row}, ids binary")
 

@@ -24,9 +24,10 @@ from .text import packed, table
 
 # How texts are split before BPE.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_BYTES = 16 * 1024 * 1024  # text per block
+BLOCK_BYTES = 12 * 1024 * 1024  # text per block
 LEAST_BUCKETS = 64  # groups of words that are encoded together
-KNOWN_WORDS = 500_000  # encoded words that a task remembers
+DECODE_ROWS = 500  # texts decoded at a time
+KNOWN_WORDS = 500_000  # encoded words that a task remembers at most
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -127,11 +128,13 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         import tiktoken
 
         bpe = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=shared.value, special_tokens={})
-        known = {}
+        known, last = {}, None
         for batch in batches:
             for block, bucket, pack in zip(*batch.columns, strict=True):
-                if len(known) > KNOWN_WORDS:  # bounds memory; a word seen again later is encoded again
+                # Buckets share no words. Within a very large one, a word may be encoded again.
+                if bucket != last or len(known) > KNOWN_WORDS:
                     known.clear()
+                last = bucket
                 found = []
                 for word in pa.ipc.open_stream(pack.as_buffer()).read_all()["word"].to_pylist():
                     ids = known.get(word)
@@ -150,23 +153,24 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         distinct, counts = vocabulary(words, buckets)
         coded = coded.sort_by("bucket")
         parts = [(_unpack([pack])["id"].to_numpy(), counts[b]) for b, pack in zip(coded["bucket"].to_numpy(), coded["ids"])]
-        lengths = np.concatenate([np.empty(0, "u4"), *[p[:n] for p, n in parts]]).astype("i8")
+        lengths = np.concatenate([np.empty(0, "u4"), *[p[:n] for p, n in parts]]).astype("i4")
         ids = np.concatenate([np.empty(0, "u4"), *[p[n:] for p, n in parts]])
-        starts = np.cumsum(lengths) - lengths
+        starts = np.cumsum(lengths, dtype="i4") - lengths
         used = pc.index_in(words, value_set=distinct).to_numpy(zero_copy_only=False)
-        ends = np.concatenate([[0], np.cumsum(lengths[used])])
+        del words, distinct, parts
+        ends = np.concatenate([np.zeros(1, "i4"), np.cumsum(lengths[used], dtype="i4")])
         # The i-th id of a word lies i places after the word's first id in the vocabulary.
         place = np.repeat(starts[used] - ends[:-1], lengths[used])
-        place += np.arange(len(place))
+        place += np.arange(len(place), dtype="i4")
         joined = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(texts), [
-            None, pa.py_buffer((ends[first] * 4).astype("<i8")), pa.py_buffer(ids[place])])
+            None, pa.py_buffer(ends[first].astype("<i8") * 4), pa.py_buffer(ids[place])])
         return pa.table({"row": texts["row"], "ids": joined.cast(pa.binary())})
 
     dealt = (docs.select(packed(keep), text.alias("text"),
                          F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns]), F.lit(blocks)).alias("block"))
              .mapInArrow(pack_texts, "block long, texts binary").repartition("block"))
     used = dealt.groupBy("block").applyInArrow(distinct_words, "block long, bucket long, words binary")
-    coded = used.repartition("bucket").mapInArrow(encode_words, "block long, bucket long, ids binary")
+    coded = used.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(encode_words, "block long, bucket long, ids binary")
     row = docs.select(packed(keep)).schema["row"].dataType.simpleString()
     return dealt.groupBy("block").cogroup(coded.groupBy("block")).applyInArrow(assemble, f"row {row}, ids binary")
 
@@ -181,7 +185,7 @@ def decode(coded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         for token, rank in shared.value.items():
             tokens[rank] = token
         tokens = pa.array(tokens, pa.large_binary())
-        for batch in batches:
+        for batch in (whole.slice(at, DECODE_ROWS) for whole in batches for at in range(0, whole.num_rows, DECODE_ROWS)):
             ids = batch["ids"]
             bounds = np.frombuffer(ids.buffers()[1], "<i4")[ids.offset:ids.offset + len(ids) + 1] // 4
             used = np.frombuffer(ids.buffers()[2] or b"", "<u4")[bounds[0]:bounds[-1]]

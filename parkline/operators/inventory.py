@@ -272,8 +272,9 @@ def checkout_baskets(lines: DataFrame, inventory: DataFrame, items: DataFrame) -
     """Debit stock for sale baskets in order; an unshelved item or short stock fails the whole basket.
 
     ``lines``: seq, basket_id, vendor_id, item_id, quantity. Baskets are taken
-    in the order of their first line. A basket with an unshelved item or a
-    quantity that is not positive fails on its own. The rest is an ordered fold
+    in the order of their first line. Lines without a positive quantity are
+    skipped; a basket left with no lines or with an unshelved item fails on its
+    own. The rest is an ordered fold
     (a failed basket takes nothing), computed in rounds without gathering a
     shop's baskets anywhere. Running totals per (shop, item) in basket order
     assume every earlier basket is accepted, the most stock they could use:
@@ -289,7 +290,8 @@ def checkout_baskets(lines: DataFrame, inventory: DataFrame, items: DataFrame) -
     Stock falls by the accepted needs and the undecided baskets go to the next
     round. The earliest undecided basket is always settled, so the rounds end;
     they are few because most baskets are settled by the first one.
-    Returns (one row per basket, stock after).
+    Returns (one row per basket, stock after). ``sold`` lists an accepted
+    basket's lines with price and subtotal; ``total`` is their sum.
     """
     spark = lines.sparkSession
     checkpoint_dir(spark)
@@ -299,12 +301,13 @@ def checkout_baskets(lines: DataFrame, inventory: DataFrame, items: DataFrame) -
         F.min("seq").alias("first_seq"), F.min_by("vendor_id", "seq").alias("_bvendor"),
         F.count(F.lit(1)).alias("lines"))
     shelf = inventory.select(*pair, F.lit(True).alias("_shelved"))
-    checked = unique.join(shelf, pair, "left").withColumn(
-        "_static", F.when(F.col("_shelved").isNull(), "not_shelved")
-        .when(F.col("quantity").isNull() | (F.col("quantity") <= 0), "bad_quantity"))
-    static = checked.filter(F.col("_static").isNotNull()).groupBy("basket_id").agg(
-        F.min_by("_static", "seq").alias("_static"))
-    need = (checked.join(static, "basket_id", "left_anti").join(baskets, "basket_id")
+    wanted = F.coalesce(F.col("quantity") > 0, F.lit(False))
+    checked = unique.join(shelf, pair, "left")
+    static = checked.groupBy("basket_id").agg(
+        F.when(F.count_if(wanted) == 0, "empty_basket")
+        .when(F.count_if(wanted & F.col("_shelved").isNull()) > 0, "not_shelved").alias("_static")) \
+        .filter(F.col("_static").isNotNull())
+    need = (checked.filter(wanted).join(static, "basket_id", "left_anti").join(baskets, "basket_id")
             .groupBy("basket_id", "first_seq", "_bvendor", *pair).agg(F.sum("quantity").alias("need"))
             .checkpoint(eager=True))
     stock = inventory.select(*pair, F.col("count").alias("_left")).checkpoint(eager=True)
@@ -340,9 +343,11 @@ def checkout_baskets(lines: DataFrame, inventory: DataFrame, items: DataFrame) -
     short_ids = reduce(DataFrame.unionByName, short).withColumn("_short", F.lit(True)).checkpoint(eager=True)
     final_stock = stock
     price = items.select("item_id", "price")
-    amounts = (unique.join(ok_ids, "basket_id").join(price, "item_id", "left")
-               .groupBy("basket_id").agg(F.sum("quantity").alias("_units"),
-                                         F.sum(F.col("quantity") * F.coalesce("price", F.lit(0))).alias("_total")))
+    subtotal = (F.col("quantity") * F.coalesce("price", F.lit(0))).cast("decimal(20,2)")
+    line = F.struct("seq", "item_id", "quantity", "price", subtotal.alias("subtotal"))
+    amounts = (unique.filter(wanted).join(ok_ids, "basket_id").join(price, "item_id", "left")
+               .groupBy("basket_id").agg(F.sum("quantity").alias("_units"), F.sum(subtotal).alias("_total"),
+                                         F.sort_array(F.collect_list(line)).alias("sold")))
     reason = F.coalesce(F.col("_static"), F.when(F.col("_short").isNotNull(), F.lit("short_stock")))
     result = (baskets.join(static, "basket_id", "left").join(ok_ids, "basket_id", "left")
               .join(short_ids, "basket_id", "left").join(amounts, "basket_id", "left")
@@ -350,7 +355,7 @@ def checkout_baskets(lines: DataFrame, inventory: DataFrame, items: DataFrame) -
                       F.when(F.col("_ok").isNotNull(), "accepted").otherwise("rejected").alias("status"),
                       F.when(F.col("_ok").isNull(), reason).alias("reason"), F.col("lines").cast("long"),
                       F.coalesce("_units", F.lit(0)).cast("long").alias("units"),
-                      F.col("_total").cast("decimal(20,2)").alias("total")))
+                      F.col("_total").cast("decimal(20,2)").alias("total"), "sold"))
     after = (inventory.join(final_stock, pair, "left")
              .withColumn("count", F.coalesce("_left", "count").cast("long")).drop("_left"))
     return result, after

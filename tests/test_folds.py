@@ -52,7 +52,7 @@ def test_checkout_baskets_equal_a_sequential_loop(spark, seed, n_baskets):
         vendor = rng.choice([1, 2])
         for _ in range(rng.randint(1, 3)):
             seq += 1
-            lines.append((seq, f"b{b}", vendor, rng.randint(1, 5), rng.choice([1, 1, 2, 3, -1])))
+            lines.append((seq, f"b{b}", vendor, rng.randint(1, 5), rng.choice([1, 1, 2, 3, 0, -1])))
     items = spark.createDataFrame([(i, f"item {i}", 2.5 * i) for i in range(1, 6)], "item_id long, item_name string,"
                                                                                    " price double") \
         .withColumn("price", F.col("price").cast("decimal(10,2)"))
@@ -60,16 +60,20 @@ def test_checkout_baskets_equal_a_sequential_loop(spark, seed, n_baskets):
                                               "def_count long")
     df = spark.createDataFrame(lines, "seq long, basket_id string, vendor_id long, item_id long, quantity long")
     baskets, after = inventory.checkout_baskets(df, stock, items)
-    got = {r.basket_id: r.status for r in baskets.collect()}
+    rows = baskets.collect()
+    got = {r.basket_id: r.status for r in rows}
+    sold = {r.basket_id: [(line.item_id, line.quantity, float(line.subtotal)) for line in r.sold or []] for r in rows}
+    totals = {r.basket_id: float(r.total or 0) for r in rows}
     shelf = {(v, i): c for i, v, c, _, _ in stock_rows}
     by_basket: dict[str, list] = {}
     for s, b, v, i, q in lines:
         by_basket.setdefault(b, []).append((v, i, q))
     for b in sorted(by_basket, key=lambda x: min(s for s, bb, *_ in lines if bb == x)):
         need: dict = {}
-        ok = True
-        for v, i, q in by_basket[b]:
-            if (v, i) not in shelf or q <= 0:
+        wanted = [(v, i, q) for v, i, q in by_basket[b] if q > 0]
+        ok = bool(wanted)
+        for v, i, q in wanted:
+            if (v, i) not in shelf:
                 ok = False
             else:
                 need[(v, i)] = need.get((v, i), 0) + q
@@ -78,6 +82,8 @@ def test_checkout_baskets_equal_a_sequential_loop(spark, seed, n_baskets):
             for k, q in need.items():
                 shelf[k] -= q
         assert got[b] == ("accepted" if ok else "rejected"), b
+        assert sold[b] == ([(i, q, 2.5 * i * q) for _, i, q in wanted] if ok else []), b
+        assert totals[b] == sum(amount for *_, amount in sold[b]), b
     assert {(r.vendor_id, r.item_id): r["count"] for r in after.collect()} == shelf
 
 

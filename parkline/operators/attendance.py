@@ -162,16 +162,25 @@ def report_period(date: str, grouping: str) -> tuple[str, str, str]:
 def visits_in_period(visits: DataFrame, first_day: str, last_day: str, members: DataFrame | None = None,
                      employees: DataFrame | None = None, tier=None, location: int | None = None,
                      ticket: int | None = None) -> DataFrame:
-    """Visits of the days ``first_day``..``last_day`` with optional tier, location and ticket filters.
+    """Visits of the days ``first_day``..``last_day``, chosen as in ``chosen_visits``.
 
     The day range is a half-open timestamp range on the stored column, so it is
-    pushed to the Parquet scan. ``tier`` is a tier id or 'non-member'; it uses
-    the member's current tier. ``location`` is that of the employee who logged
-    the visit. Joins are added only for the filters that need them.
+    pushed to the Parquet scan.
     """
     start = F.to_timestamp_ntz(F.lit(first_day + " 00:00:00"))
     end = F.to_timestamp_ntz(F.lit(last_day + " 00:00:00")) + F.expr("INTERVAL 1 DAY")
     v = visits.filter((F.col("visit_date") >= start) & (F.col("visit_date") < end))
+    return chosen_visits(v, members, employees, tier, location, ticket)
+
+
+def chosen_visits(v: DataFrame, members: DataFrame | None = None, employees: DataFrame | None = None, tier=None,
+                  location: int | None = None, ticket: int | None = None) -> DataFrame:
+    """Visits with optional tier, location and ticket filters.
+
+    ``tier`` is a tier id or 'non-member'; it uses the member's current tier.
+    ``location`` is that of the employee who logged the visit. Joins are added
+    only for the filters that need them.
+    """
     if ticket is not None:
         v = v.filter(F.col("ticket_type_id") == F.lit(ticket))
     if tier == "non-member":

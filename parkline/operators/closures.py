@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.filters import matching
 from ..functions.numeric import js_round
 from .promotions import best_discount_by_day
 
@@ -48,15 +49,21 @@ def _times_scale(actual, total, days):
     return (actual * EXACT_SCALE - F.when(days > 0, scaled / days).otherwise(0).cast("long")).cast("long")
 
 
-def closure_impact_report(totals: DataFrame, weather: DataFrame, exact: bool = False) -> DataFrame:
+def closure_impact_report(totals: DataFrame, weather: DataFrame, exact: bool = False, year: int | None = None,
+                          weather_type: str | None = None) -> DataFrame:
     """Per park-closure event: its day's actuals against the weekday baseline, signed.
 
+    ``year`` and ``weather_type`` choose events; the baseline leaves out the days of all closures.
+
     With ``exact``, two more columns carry 60 times each impact as an exact
     integer, for totals that are rounded once.
     """
     events = weather.filter(F.col("park_closure")).select(
         "weather_id", "event_date", "weather_type", F.to_date("event_date").alias("date_rec")
     )
+    events = matching(events, weather_type=weather_type)
+    if year is not None:
+        events = events.filter(F.year("date_rec") == year)
     base = weekday_baseline(totals, weather)
     joined = (
         events.join(totals, "date_rec", "left")

@@ -17,7 +17,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.text import any_contains, fold
+from ..functions.filters import directed, matching
+from ..functions.ordering import global_position
+from ..functions.text import any_contains, fold, full_name
 from ..session import checkpoint_dir
 from .admissions import ordered_debit
 from .table_changes import upsert
@@ -34,13 +36,9 @@ def vendor_directory(vendors: DataFrame, locations: DataFrame, term: str | None
     rows = vendors.join(locations.select("location_id", "location_name"), "location_id", "left")
     if term:
         rows = rows.filter(any_contains(["public_vendor_id", "vendor_name", "location_name"], term))
-    if location_id is not None:
-        rows = rows.filter(F.col("location_id") == location_id)
-    if status:
-        rows = rows.filter(F.col("vendor_status") == status)
-    w = Window.orderBy(fold("vendor_name"), "vendor_id")  # a shop listing: one row per shop
-    return rows.select("vendor_id", "public_vendor_id", "vendor_name", "location_id", "location_name",
-                       "vendor_status", F.row_number().over(w).alias("position"))
+    rows = matching(rows, location_id=location_id, vendor_status=status).select(
+        "vendor_id", "public_vendor_id", "vendor_name", "location_id", "location_name", "vendor_status")
+    return global_position(rows, [fold("vendor_name"), F.col("vendor_id")])
 
 
 def vendor_summary(vendors: DataFrame) -> DataFrame:
@@ -55,14 +53,11 @@ def item_catalog(items: DataFrame, term: str | None = None, item_type: str | Non
     rows = items
     if term:
         rows = rows.filter(any_contains(["item_name", "summary", "public_item_id"], term))
-    if item_type:
-        rows = rows.filter(F.col("item_type") == item_type)
+    rows = matching(rows, item_type=item_type)
     keys = {"item_id": F.col("item_id"), "item_name": fold("item_name"),
             "item_type": F.array_position(F.array(*[F.lit(t) for t in ITEM_TYPES]), F.col("item_type")),
             "price": F.col("price")}
-    key = keys.get(sort, keys["item_name"])
-    order = [key.desc_nulls_last() if descending else key.asc_nulls_first(), F.col("item_id")]
-    return rows.withColumn("position", F.row_number().over(Window.orderBy(*order)))
+    return global_position(rows, [directed(keys.get(sort, keys["item_name"]), descending), F.col("item_id")])
 
 
 def item_summary(items: DataFrame) -> DataFrame:
@@ -118,20 +113,20 @@ def stock_on_hand(pairs: DataFrame, inventory: DataFrame) -> DataFrame:
 
 
 def pending_restocks(requests: DataFrame, vendors: DataFrame, items: DataFrame, inventory: DataFrame,
-                     requesters: DataFrame | None = None, viewer_location: int | None = None) -> DataFrame:
+                     employees: DataFrame, viewer_location: int | None = None) -> DataFrame:
     """Pending requests with shop, product, requester (or ``System Auto-Restock``) and stock or 0.
 
+    A requester who is no longer on the staff list is shown by id.
+
     Scoped by the shop's location when ``viewer_location`` is given.
     """
     rows = (pending_requests(requests)
             .join(vendors.select("vendor_id", "vendor_name", F.col("location_id").alias("vendor_location")), "vendor_id")
             .join(items.select("item_id", "item_name"), "item_id")
             .join(inventory.select("vendor_id", "item_id", "count"), ["vendor_id", "item_id"], "left"))
-    if requesters is not None:
-        rows = rows.join(requesters.select(F.col("employee_id").alias("requested_by_id"), "requester_name"),
-                         "requested_by_id", "left")
-    else:
-        rows = rows.withColumn("requester_name", F.lit(None).cast("string"))
+    rows = rows.join(employees.select(F.col("employee_id").alias("requested_by_id"),
+                                      full_name("first_name", "last_name").alias("requester_name")),
+                     "requested_by_id", "left")
     if viewer_location is not None:
         rows = rows.filter(F.col("vendor_location") == viewer_location)
     requester = F.when(F.col("requested_by_id").isNull(), "System Auto-Restock").otherwise(
@@ -144,8 +139,6 @@ def pending_restocks(requests: DataFrame, vendors: DataFrame, items: DataFrame,
 def restock_queue(requests: DataFrame, vendors: DataFrame, items: DataFrame,
                   viewer_location: int | None = None) -> DataFrame:
     """All requests with names: pending first, then newest; scoped by the location stored on the request."""
-    from ..functions.ordering import global_position
-
     rows = (requests.join(vendors.select("vendor_id", "vendor_name"), "vendor_id", "left")
             .join(items.select("item_id", "item_name"), "item_id", "left"))
     if viewer_location is not None:
@@ -212,8 +205,6 @@ def auto_restock(inventory: DataFrame, changes: DataFrame, requests: DataFrame,
     requester, the shop's location and the ``as_of`` date.
     Returns (requests after, stock after).
     """
-    from ..functions.ordering import global_position
-
     per_change, final = restock_fold(changes, restock_start(inventory, requests))
     grown = per_change.filter(F.col("pending_request_id").isNotNull()).groupBy("pending_request_id").agg(
         F.max_by("pending_after", "seq").alias("_qty"))
@@ -372,8 +363,6 @@ def submit_restock_requests(events: DataFrame, requests: DataFrame, vendors: Dat
     Location Manager of the request's location or the original requester; the
     last permitted edit of a request wins. Returns (requests after, rejected events).
     """
-    from ..functions.ordering import global_position
-
     ev = events.dropDuplicates(["seq"])
     loc = vendors.select("vendor_id", F.col("location_id").alias("_vloc"), F.lit(True).alias("_vendor"))
     new = ev.filter(F.col("action") == "new").join(loc, "vendor_id", "left")

@@ -11,15 +11,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.filters import directed, matching
 from ..functions.text import any_contains, fold, full_name, us_date
 from ..sources.schemas import ENUMS, PARK_WIDE_ROLES, SUPERVISOR_OF
 
 
-def ride_directory(rides: DataFrame, locations: DataFrame, term: str) -> DataFrame:
-    """Rides matching ``term`` in name, area, status or type, positioned by name."""
+def ride_directory(rides: DataFrame, locations: DataFrame, term: str | None = None, ride_type: str | None = None,
+                   status: str | None = None, location_id: int | None = None, sort: str = "name",
+                   descending: bool = False) -> DataFrame:
+    """Rides with their area, searched by ``term`` in name, area, status and type.
+
+    Sorts by name, type, location or status; ties go to the lower id.
+    """
     rows = rides.join(locations.select("location_id", "location_name"), "location_id", "left")
-    hits = rows.filter(any_contains(["ride_name", "location_name", "ride_status", "ride_type"], term))
-    w = Window.orderBy(fold("ride_name"), F.col("ride_id"))
+    if term:
+        rows = rows.filter(any_contains(["ride_name", "location_name", "ride_status", "ride_type"], term))
+    hits = matching(rows, ride_type=ride_type, ride_status=status, location_id=location_id)
+    keys = {"name": "ride_name", "type": "ride_type", "location": "location_name", "status": "ride_status"}
+    w = Window.orderBy(directed(fold(keys[sort]), descending), F.col("ride_id"))
     return hits.select("ride_id", "ride_name", "ride_type", "ride_status", "location_name",
                        F.row_number().over(w).alias("position"))
 
@@ -50,14 +59,23 @@ def location_label(employees: DataFrame, locations: DataFrame) -> DataFrame:
     return rows.withColumn("location_label", label)
 
 
-def employee_directory(employees: DataFrame, locations: DataFrame, term: str) -> DataFrame:
-    """Staff matching ``term``; active first, then inactive, then unknown, then by name."""
+def employee_directory(employees: DataFrame, locations: DataFrame, term: str | None = None, role: str | None = None,
+                       location_id: int | None = None, active: bool | None = None, sort: str = "name",
+                       descending: bool = False) -> DataFrame:
+    """Staff with their area, searched by ``term``; active first, then inactive, then unknown.
+
+    Within a status staff are sorted by name, id, email, role or location; ties go to the lower id.
+    """
     rows = location_label(employees, locations)
-    hits = rows.filter(any_contains(
-        ["public_employee_id", "first_name", "last_name", full_name("first_name", "last_name"), "email",
-         "employee_type", "location_name"], term))
+    if term:
+        rows = rows.filter(any_contains(
+            ["public_employee_id", "first_name", "last_name", full_name("first_name", "last_name"), "email",
+             "employee_type", "location_name"], term))
+    hits = matching(rows, employee_type=role, location_id=location_id, is_active=active)
     status_rank = F.when(F.col("is_active"), 0).when(~F.col("is_active"), 1).otherwise(2)
-    w = Window.orderBy(status_rank, fold("last_name"), fold("first_name"), F.col("employee_id"))
+    keys = {"name": [fold("last_name"), fold("first_name")], "id": [F.col("employee_id")], "email": [fold("email")],
+            "role": [fold("employee_type")], "location": [fold("location_name")]}
+    w = Window.orderBy(status_rank, *[directed(k, descending) for k in keys[sort]], F.col("employee_id"))
     return hits.select("employee_id", "first_name", "last_name", "email", "employee_type", "is_active",
                        "location_label", F.row_number().over(w).alias("position"))
 
@@ -70,16 +88,21 @@ def employee_summary(employees: DataFrame) -> DataFrame:
     )
 
 
-def location_directory(locations: DataFrame, employees: DataFrame, term: str | None = None) -> DataFrame:
-    """Areas with their manager's name; optionally searched by id, name, summary or manager."""
+def location_directory(locations: DataFrame, employees: DataFrame, term: str | None = None,
+                       assigned: bool | None = None) -> DataFrame:
+    """Areas with their manager's name; optionally searched by id, name, summary or manager.
+
+    ``assigned`` keeps the areas with (or without) a manager.
+    """
     mgr = employees.select(F.col("employee_id").alias("manager_id"),
                            full_name("first_name", "last_name").alias("manager_name"))
     rows = locations.join(mgr, "manager_id", "left")
     if term:
         rows = rows.filter(any_contains(
             [F.col("location_id").cast("string"), "location_name", "summary", "manager_name"], term))
-    return rows.select("location_id", "public_location_id", "location_name", "summary", "manager_name",
+    rows = rows.select("location_id", "public_location_id", "location_name", "summary", "manager_name",
                        "manager_start", F.col("manager_id").isNotNull().alias("assigned"))
+    return matching(rows, assigned=assigned)
 
 
 def location_summary(locations: DataFrame) -> DataFrame:
@@ -104,12 +127,19 @@ def location_overview(locations: DataFrame, rides: DataFrame) -> DataFrame:
     )
 
 
-def weather_log(weather: DataFrame, term: str) -> DataFrame:
-    """Events whose type or ``MM/dd/yyyy`` start date contains ``term``; newest first."""
+def weather_log(weather: DataFrame, term: str | None = None, weather_type: str | None = None,
+                closure: bool | None = None, sort: str = "date", descending: bool = True) -> DataFrame:
+    """Events, newest first, searched by ``term`` in type and ``MM/dd/yyyy`` start date.
+
+    Also sorts by end_time, type or closure; ties follow the id in the same direction.
+    """
     text = us_date("event_date")
-    t = F.lower(F.lit(term))
-    hits = weather.filter(F.coalesce(F.lower("weather_type").contains(t), F.lit(False)) | F.lower(text).contains(t))
-    w = Window.orderBy(F.col("event_date").desc(), F.col("weather_id").desc())
+    hits = matching(weather, weather_type=weather_type, park_closure=closure)
+    if term:
+        t = F.lower(F.lit(term))
+        hits = hits.filter(F.coalesce(F.lower("weather_type").contains(t), F.lit(False)) | F.lower(text).contains(t))
+    keys = {"date": "event_date", "end_time": "end_time", "type": "weather_type", "closure": "park_closure"}
+    w = Window.orderBy(directed(F.col(keys[sort]), descending), directed(F.col("weather_id"), descending))
     return hits.select("weather_id", "event_date", "end_time", "weather_type", "park_closure",
                        text.alias("date_text"), F.row_number().over(w).alias("position"))
 
@@ -142,14 +172,20 @@ def facet_values(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def price_list(ticket_types: DataFrame, membership_types: DataFrame) -> DataFrame:
-    """On-sale tickets and tiers, cheapest first within each kind."""
-    tickets = ticket_types.filter(F.col("is_active") & ~F.col("is_member_type")).select(
+def price_list(ticket_types: DataFrame, membership_types: DataFrame, on_sale: bool = True) -> DataFrame:
+    """Tickets and tiers, cheapest first within each kind.
+
+    Without ``on_sale`` the list also has retired items and the tickets that members enter with.
+    """
+    if on_sale:
+        ticket_types = ticket_types.filter(F.col("is_active") & ~F.col("is_member_type"))
+        membership_types = membership_types.filter(F.col("is_active"))
+    tickets = ticket_types.select(
         F.lit("ticket").alias("kind"), F.col("ticket_type_id").alias("item_id"), F.col("type_name").alias("name"),
         F.col("base_price").alias("price"), F.lit(None).cast("long").alias("base_members"),
         F.lit(None).cast("decimal(10,2)").alias("additional_member_price"),
     )
-    tiers = membership_types.filter(F.col("is_active")).select(
+    tiers = membership_types.select(
         F.lit("tier").alias("kind"), F.col("type_id").alias("item_id"), F.col("type_name").alias("name"),
         F.col("base_price").alias("price"), "base_members", "additional_member_price",
     )

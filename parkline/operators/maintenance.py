@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.filters import matching
 from ..functions.ordering import global_position
 from ..functions.text import full_name
 
@@ -13,11 +14,19 @@ def _names(employees: DataFrame, key: str, name: str) -> DataFrame:
     return employees.select(F.col("employee_id").alias(key), full_name("first_name", "last_name").alias(name))
 
 
-def maintenance_report(work_orders: DataFrame, rides: DataFrame, locations: DataFrame,
-                       employees: DataFrame) -> DataFrame:
-    """Orders on rides with a known area, with ride, area, assignee, status and repair days."""
-    placed = rides.select("ride_id", "ride_name", "ride_type", "location_id").join(
-        locations.select("location_id", "location_name"), "location_id")
+def maintenance_report(work_orders: DataFrame, rides: DataFrame, locations: DataFrame, employees: DataFrame,
+                       first_day: str | None = None, last_day: str | None = None, location_id: int | None = None,
+                       ride_type: str | None = None) -> DataFrame:
+    """Orders on rides with a known area, with ride, area, assignee, status and repair days.
+
+    Optional filters: report dates from ``first_day`` to ``last_day``, one area, one ride type.
+    """
+    placed = matching(rides.select("ride_id", "ride_name", "ride_type", "location_id"), location_id=location_id,
+                      ride_type=ride_type).join(locations.select("location_id", "location_name"), "location_id")
+    if first_day:
+        work_orders = work_orders.filter(F.col("report_date") >= F.to_date(F.lit(first_day)))
+    if last_day:
+        work_orders = work_orders.filter(F.col("report_date") <= F.to_date(F.lit(last_day)))
     rows = work_orders.join(placed, "ride_id").join(_names(employees, "employee_id", "assignee"), "employee_id", "left")
     return rows.select(
         "maintenance_id", "report_date", "ride_name", "ride_type", "location_name", "assignee",
@@ -27,10 +36,16 @@ def maintenance_report(work_orders: DataFrame, rides: DataFrame, locations: Data
     )
 
 
-def maintenance_kpis(report: DataFrame) -> DataFrame:
-    """Per report year: orders, monthly rate, total cost and mean repair days."""
+def maintenance_kpis(report: DataFrame, first_day: str | None = None, last_day: str | None = None) -> DataFrame:
+    """Per report year: orders, monthly rate, total cost and mean repair days.
+
+    A report of the days from ``first_day`` to ``last_day`` has its rate over the part of each year that they cover.
+    """
     year = F.year("report_date")
-    days = F.datediff(F.make_date(year, F.lit(12), F.lit(31)), F.make_date(year, F.lit(1), F.lit(1))) + 1
+    # least and greatest leave out the NULL of an open side.
+    end = F.least(F.make_date(year, F.lit(12), F.lit(31)), F.to_date(F.lit(last_day)))
+    start = F.greatest(F.make_date(year, F.lit(1), F.lit(1)), F.to_date(F.lit(first_day)))
+    days = F.datediff(end, start) + 1
     per_year = report.groupBy(year.cast("int").alias("year")).agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum("cost").alias("_cost"),

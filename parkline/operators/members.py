@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.contacts import masked_phone, phone_digits, phone_display
+from ..functions.filters import matching
 from ..functions.ordering import spread_null_key
 from ..functions.text import any_contains, full_name, us_date
 
@@ -26,13 +27,19 @@ def add_one_year(col: Column) -> Column:
     return F.date_add(F.add_months(F.trunc(col, "month"), 12), F.dayofmonth(col) - 1)
 
 
-def household_search(members: DataFrame, term: str) -> DataFrame:
-    """Every member of each household in which someone matches ``term``."""
+def household_search(members: DataFrame, term: str, tier: int | None = None, valid_on: str | None = None) -> DataFrame:
+    """Every member of each household in which someone matches ``term``.
+
+    ``tier`` and ``valid_on`` (a day that the membership lasts to) narrow the members shown, not the search.
+    """
     m = members.withColumn("household_id", household_id()).withColumn("matched", any_contains(
         ["first_name", "last_name", full_name("first_name", "last_name"), "email", "phone_number",
          "public_membership_id", F.col("membership_id").cast("string")], term))
     hit_households = m.filter("matched").select("household_id").distinct()
-    return m.join(hit_households, "household_id", "left_semi").select("membership_id", "household_id", "matched")
+    shown = matching(m.join(hit_households, "household_id", "left_semi"), type_id=tier)
+    if valid_on:
+        shown = shown.filter(F.col("end_date") >= F.to_date(F.lit(valid_on)))
+    return shown.select("membership_id", "household_id", "matched")
 
 
 def gate_member_search(members: DataFrame, as_of: str, id_term: str | None = None, phone_term: str | None = None,

@@ -1,4 +1,7 @@
-"""Listing, summary, menu and scoping jobs over the dimension tables."""
+"""Listing, summary, menu and scoping jobs over the dimension tables.
+
+Directories and logs take the filters and sorts of their operators as further arguments.
+"""
 
 from __future__ import annotations
 
@@ -8,27 +11,27 @@ from ..operators import listings
 from .reports import _tables
 
 
-def ride_directory(spark: SparkSession, source: str, term: str = "loop") -> DataFrame:
+def ride_directory(spark: SparkSession, source: str, term: str | None = "loop", **filters) -> DataFrame:
     t = _tables(spark, source)
-    return listings.ride_directory(t.rides, t.locations, term)
+    return listings.ride_directory(t.rides, t.locations, term, **filters)
 
 
 def ride_summary(spark: SparkSession, source: str) -> DataFrame:
     return listings.ride_summary(_tables(spark, source).rides)
 
 
-def employee_directory(spark: SparkSession, source: str, term: str = "mar") -> DataFrame:
+def employee_directory(spark: SparkSession, source: str, term: str | None = "mar", **filters) -> DataFrame:
     t = _tables(spark, source)
-    return listings.employee_directory(t.employees, t.locations, term)
+    return listings.employee_directory(t.employees, t.locations, term, **filters)
 
 
 def employee_summary(spark: SparkSession, source: str) -> DataFrame:
     return listings.employee_summary(_tables(spark, source).employees)
 
 
-def location_directory(spark: SparkSession, source: str, term: str | None = None) -> DataFrame:
+def location_directory(spark: SparkSession, source: str, term: str | None = None, **filters) -> DataFrame:
     t = _tables(spark, source)
-    return listings.location_directory(t.locations, t.employees, term)
+    return listings.location_directory(t.locations, t.employees, term, **filters)
 
 
 def location_summary(spark: SparkSession, source: str) -> DataFrame:
@@ -40,8 +43,8 @@ def location_overview(spark: SparkSession, source: str) -> DataFrame:
     return listings.location_overview(t.locations, t.rides)
 
 
-def weather_log(spark: SparkSession, source: str, term: str = "07/") -> DataFrame:
-    return listings.weather_log(_tables(spark, source).weather_events, term)
+def weather_log(spark: SparkSession, source: str, term: str | None = "07/", **filters) -> DataFrame:
+    return listings.weather_log(_tables(spark, source).weather_events, term, **filters)
 
 
 def weather_summary(spark: SparkSession, source: str) -> DataFrame:

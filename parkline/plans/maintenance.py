@@ -9,13 +9,14 @@ from ..sources.sinks import write_table
 from .reports import _tables
 
 
-def _report(spark: SparkSession, source: str) -> DataFrame:
+def _report(spark: SparkSession, source: str, **filters) -> DataFrame:
     t = _tables(spark, source)
-    return maintenance.maintenance_report(t.work_orders, t.rides, t.locations, t.employees)
+    return maintenance.maintenance_report(t.work_orders, t.rides, t.locations, t.employees, **filters)
 
 
-def maintenance_report(spark: SparkSession, source: str) -> DataFrame:
-    return _report(spark, source)
+def maintenance_report(spark: SparkSession, source: str, **filters) -> DataFrame:
+    """Report rows; ``filters`` are those of the operator: days, area and ride type."""
+    return _report(spark, source, **filters)
 
 
 def maintenance_kpis(spark: SparkSession, source: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import members
+from ..operators.attendance import chosen_visits
 from .reports import AS_OF, _tables
 
 
@@ -78,7 +79,12 @@ def party_receipts(spark: SparkSession, source: str) -> DataFrame:
 
 
 def visit_log(spark: SparkSession, source: str, bucket_start: str = "2025-06-30 00:00:00",
-              bucket_end: str = "2025-07-01 00:00:00") -> DataFrame:
-    """Visits of one time bucket (default: the as-of day) with ticket, visitor, member id, staff and net paid."""
+              bucket_end: str = "2025-07-01 00:00:00", tier=None, location: int | None = None,
+              ticket: int | None = None) -> DataFrame:
+    """Visits of one time bucket (default: the as-of day) with ticket, visitor, member id, staff and net paid.
+
+    Optional filters: the member's tier (or 'non-member'), the area of the staff member, the ticket type.
+    """
     t = _tables(spark, source)
-    return members.visit_log(t.visits, t.ticket_types, t.members, t.employees, bucket_start, bucket_end)
+    visits = chosen_visits(t.visits, t.members, t.employees, tier, location, ticket)
+    return members.visit_log(visits, t.ticket_types, t.members, t.employees, bucket_start, bucket_end)

@@ -42,7 +42,10 @@ def normal(kind: Column, value: Column) -> Column:
 
 
 def _draw(kind: Column, value: Column, attempt: Column, key: str) -> Column:
-    """The surrogate of a normal form; another one for each attempt."""
+    """The surrogate of a normal form; another one for each attempt.
+
+    Names and mail addresses get longer with each attempt, so there are always enough of them.
+    """
     digest = F.sha2(F.concat_ws("|", F.lit(key), kind, value, attempt), 256)
     number = lambda i, n: F.pmod(F.conv(F.substring(digest, 1 + F.pmod(i * 4, F.lit(60)), F.lit(5)), 16, 10).cast("long") + i, F.lit(n)).cast("int")
     from_set = lambda letters, i: F.substring(F.lit(letters), number(i, len(letters)) + 1, F.lit(1))
@@ -53,16 +56,17 @@ def _draw(kind: Column, value: Column, attempt: Column, key: str) -> Column:
 
     one = lambda i: F.lit(i)
     email = F.concat(scramble(F.substring_index(value, "@", 1)), F.lit("@"),
-                     scramble(F.substring_index(F.substring_index(value, "@", -1), ".", 1)), F.lit(".example"))
+                     scramble(F.substring_index(F.substring_index(value, "@", -1), ".", 1)),
+                     F.substring(F.translate(digest, "0123456789", "ghijklmnop"), F.lit(1), attempt), F.lit(".example"))
     address = F.concat_ws(".", *[(number(one(i), 254) + 1).cast("string") for i in range(4)])
     # Card numbers keep the issuer's first digit; phone numbers keep their first digit too.
     digits = F.concat(F.substring(value, 1, 1), scramble(F.substring(value, F.lit(2), F.length(value))))
 
     def name(gender: str) -> Column:
         def of(script: bool) -> Column:
-            pick = lambda words, i: F.get(F.array(*[F.lit(w) for w in words]), number(one(i), len(words)))
-            family = F.initcap(F.concat(*[pick(SYLLABLES[script], i) for i in range(1, 5)]))
-            return F.when(value.contains(" "), F.concat(pick(GIVEN[gender, script], 0), F.lit(" "), family)).otherwise(family)
+            pick = lambda words, i: F.get(F.array(*[F.lit(w) for w in words]), number(i, len(words)))
+            family = F.initcap(F.array_join(F.transform(F.sequence(F.lit(1), attempt + 4), lambda i: pick(SYLLABLES[script], i)), ""))
+            return F.when(value.contains(" "), F.concat(pick(GIVEN[gender, script], one(0)), F.lit(" "), family)).otherwise(family)
         return F.when(value.rlike(r"\p{IsCyrillic}"), of(True)).otherwise(of(False))
 
     is_kind = lambda *names: kind.isin([KINDS.index(n) for n in names])

@@ -139,6 +139,15 @@ def test_surrogates_keep_kind_format_and_identity(spark):
     assert new[2].split()[1] in surrogates.GIVEN["woman", False] and "mail" not in new[2] and new[3] is None
 
 
+def test_surrogates_never_run_out(spark, monkeypatch):
+    # Names and addresses made up for this test: more than there are short surrogates.
+    monkeypatch.setattr(surrogates, "SYLLABLES", {False: ["ba", "de"], True: ["ба", "ве"]})
+    values = [("man", f"name{i}") for i in range(40)] + [("email", f"a@b.x{i}") for i in range(900)]
+    entities = spark.createDataFrame([(surrogates.KINDS.index(k), v) for k, v in values], "kind int, value string")
+    drawn = surrogates.surrogate_table(entities, "key").collect()
+    assert len(drawn) == len({(r.kind, r.surrogate) for r in drawn}) == len(values)
+
+
 def test_fingerprints_follow_the_text(docs, rows):
     found = {r.row.doc_id: r for r in spotsigs.compare_with_next(docs.filter("doc_id <> 5")).collect()}
     texts = {r[0]: r[1] or "" for r in rows if r[0] != 5}

@@ -32,10 +32,11 @@ KINDS = [kind for kind, *_ in BASE + PARTS]
 _SPANS = "array<struct<start:int,kind:int,end:int>>"
 
 
-def find_spans(text: Column, kind: int, pattern: str, group: int, least: int) -> Column:
+def find_spans(text: Column, kind: int, pattern: str | Column, group: int, least: int) -> Column:
     """Spans of all matches, in code points, from the pieces between them."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    counted = found if group == 0 else F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
+    pattern = F.lit(pattern)
+    found = F.regexp_extract_all(text, pattern, F.lit(0))
+    counted = found if group == 0 else F.regexp_extract_all(text, pattern, F.lit(group))
     matches = F.arrays_zip(F.split(text, pattern, -1).alias("before"), found.alias("match"), counted.alias("counted"))
     start = F.struct(F.lit(0).alias("at"), F.expr(f"CAST(array() AS {_SPANS})").alias("spans"))
 
@@ -47,7 +48,7 @@ def find_spans(text: Column, kind: int, pattern: str, group: int, least: int) ->
         return F.struct(end.alias("at"), spans.alias("spans"))
 
     pairs = F.filter(matches, lambda m: m["match"].isNotNull())
-    return F.when(text.rlike(pattern), F.aggregate(pairs, start, add, lambda acc: acc["spans"])).otherwise(
+    return F.when(F.rlike(text, pattern), F.aggregate(pairs, start, add, lambda acc: acc["spans"])).otherwise(
         F.expr(f"CAST(array() AS {_SPANS})"))
 
 

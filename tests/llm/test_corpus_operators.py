@@ -139,10 +139,26 @@ def test_surrogates_keep_kind_format_and_identity(spark):
     assert new[2].split()[1] in surrogates.GIVEN["woman", False] and "mail" not in new[2] and new[3] is None
 
 
+def test_all_mentions_of_a_person_share_a_surrogate(spark):
+    # People made up for this test.
+    texts = ["Mr. John F. Kennedy came. Kennedy's friend John Kennedy left, and KENNEDY slept. Mr. Kennedy", "Mr. Kennedy",
+             "Sr. Juan Carlos García y López; García", "John Kennedy", "Mrs. Anne O'Brien-Smith The end. O'Brien-Smith", "M. de Villiers. Villiers"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r.row.doc_id: r for r in surrogates.pseudonymise(docs, "key").collect()}
+    new = {i: r.text for i, r in rows.items()}
+    given, initial, family = re.match(r"Mr\. (\w+) (\w)\. (\w+) came", new[0]).groups()
+    assert new[0] == (f"Mr. {given} {initial}. {family} came. {family}'s friend {given} {family} left, and {family.upper()} slept. Mr. {family}")
+    assert given in surrogates.GIVEN["man", False] and initial != "F" and rows[0].n_entities == 5
+    assert new[1] == f"Mr. {family}" and new[3] == texts[3]
+    assert re.fullmatch(r"Sr\. [\w-]+ \w+ (\w+) y \w+; \1", new[2]) and not re.search("Juan|Carlos|García|López", new[2])
+    assert re.fullmatch(r"Mrs\. [\w-]+ (\w+) The end\. \1", new[4]) and "Brien" not in new[4]
+    assert re.fullmatch(r"M\. de (\w+)\. \1", new[5]) and "Villiers" not in new[5]
+
+
 def test_surrogates_never_run_out(spark, monkeypatch):
     # Names and addresses made up for this test: more than there are short surrogates.
     monkeypatch.setattr(surrogates, "SYLLABLES", {False: ["ba", "de"], True: ["ба", "ве"]})
-    values = [("man", f"name{i}") for i in range(40)] + [("email", f"a@b.x{i}") for i in range(900)]
+    values = [(k, f"name{i}") for i in range(40) for k in ("man", "family")] + [("email", f"a@b.x{i}") for i in range(900)]
     entities = spark.createDataFrame([(surrogates.KINDS.index(k), v) for k, v in values], "kind int, value string")
     drawn = surrogates.surrogate_table(entities, "key").collect()
     assert len(drawn) == len({(r.kind, r.surrogate) for r in drawn}) == len(values)

@@ -19,12 +19,25 @@ from ..session import checkpoint_dir
 from .secret_scan import find_spans
 from .text import packed, table
 
+# Phone numbers: with an area code in brackets; with + or 00 and a country code; 3-3-4 digits with one kind of separator;
+# after a leading 0, an area code and the rest, or five pairs. Amounts such as +1.234.567 and dates are left out.
+PHONE = "|".join([
+    r"(?<![\w+])(?:(?:\+|00)\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)",
+    r"(?<![\w+])(?:\+|00)[1-9]\d{0,2}[ .-]?\(0\)[ .-]?\d{1,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)",
+    r"(?<![\w+])(?!\+\d{1,3}(?:\.\d{3})+(?![\d.]))\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\d)",
+    r"(?<![\w+])\+\d{1,3}[ .-]\d(?:[ .-]\d{2,4}){2,4}(?!\d)",
+    r"(?<![\w+.,-])00[1-9]\d{0,2}[ .-]\d{1,4}(?:[ .-]?\d{2,4}){2,4}(?!\d)",
+    *[rf"(?<![\w+.,-])(?:1{sep})?[2-9]\d{{2}}{sep}\d{{3}}{sep}\d{{4}}(?!\w|[.,-]\d)" for sep in (r"\.", "-", " ")],
+    r"(?<![\w+.,/-])0[1-9]\d{1,3}[ ./-]\d{3,4}[ -]?\d{2,5}(?!\w|[.,/-]\d)",
+    r"(?<![\w+.,/-])0[1-9]\d{1,3}[ /-]\d{2,3}(?: \d{2,3}){2,3}(?!\w|[.,/-]\d)",
+    *[rf"(?<![\w+.,/-])0[1-9](?:{sep}\d{{2}}){{4}}(?!\w|[.,/-]\d)" for sep in (r"\.", "-", " ")],
+])
 # Personal data by kind: pattern and number of characters needed.
 ENTITIES = [
     ("email", r"[A-Za-z0-9_%+-][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}", 6),
-    ("card", r"(?<![\d.])\d(?:[ -]?\d){12,18}(?![\d.]*\d)", 13),
+    ("card", r"(?<![\d.])(?!00[1-9]\d{0,2}[ -])\d(?:[ -]?\d){12,18}(?![\d.]*\d)", 13),
     ("ip", r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d]|\.\d)", 7),
-    ("phone", r"(?<![\w+])(?:\+\d{1,3}[ -]?)?\(\d{2,4}\)[ -]?\d{3,4}[ -]?\d{3,4}(?!\d)|(?<![\w+])\+\d{1,3}(?:[ -]?\d{2,4}){2,4}(?!\d)", 9),
+    ("phone", PHONE, 9),
 ]
 # Words of names are given names by gender, family names (all others) and initials.
 KINDS = [kind for kind, *_ in ENTITIES] + ["man", "woman", "family", "initial"]
@@ -52,9 +65,9 @@ LETTERS = ["".join(c for c in map(chr, range(*r)) if c.isupper()) for r in ((65,
 
 
 def normal(kind: Column, value: Column) -> Column:
-    """The form that all mentions of one entity share: digits of numbers, lower-case letters otherwise."""
+    """The form that all mentions of one entity share: digits of numbers (without a leading 00), lower-case letters otherwise."""
     digits = kind.isin(KINDS.index("card"), KINDS.index("phone"))
-    return F.when(digits, F.regexp_replace(value, r"\D", "")).otherwise(F.lower(value))
+    return F.when(digits, F.regexp_replace(value, r"^00|\D", "")).otherwise(F.lower(value))
 
 
 def _draw(kind: Column, value: Column, attempt: Column, key: str) -> Column:
@@ -114,10 +127,10 @@ def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
 
 
 def _in_format(surrogate: Column, mention: Column) -> Column:
-    """Write the surrogate's digits into the mention's punctuation."""
-    pieces = F.split(mention, r"\d")
-    return F.array_join(F.transform(pieces, lambda p, i: F.when(i == 0, p).otherwise(
-        F.concat(F.substring(surrogate, i, F.lit(1)), p))), "")
+    """Write the surrogate's digits into the mention's punctuation, after its leading 00 if it has one."""
+    pieces = F.split(F.regexp_replace(mention, "^00", ""), r"\d")
+    return F.concat(F.regexp_extract(mention, "^(?:00)?", 0), F.array_join(F.transform(pieces, lambda p, i: F.when(i == 0, p).otherwise(
+        F.concat(F.substring(surrogate, i, F.lit(1)), p))), ""))
 
 
 def _other_initial(letter: Column, key: str) -> Column:

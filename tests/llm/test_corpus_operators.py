@@ -155,6 +155,20 @@ def test_all_mentions_of_a_person_share_a_surrogate(spark):
     assert re.fullmatch(r"M\. de (\w+)\. \1", new[5]) and "Villiers" not in new[5]
 
 
+def test_phone_numbers_in_national_and_dotted_formats(spark):
+    # Numbers made up for this test.
+    phones = ["555-123-4567", "555.123.4567", "1-800-555-1234", "030 1234567", "0171/1234567", "020 7946 0958", "01 23 45 67 89",
+              "0049 30 1234567", "+49 30 1234567", "+1 555.123.4567", "+33 1 23 45 67 89", "+44 (0)20 7946 0958", "(030) 123-4567"]
+    others = ["2023-10-12", "12.05.2023", "01/02/2023 10:15", "05-12-2023", "1.234.567,00", "$1,234,567.89", "+1.234.567", "1 234 567 890",
+              "1234567890", "0301234567", "id 100-200-300", "3.14159265358", "2020-2021"]
+    docs = spark.createDataFrame(list(enumerate(f"a {t}, b" for t in phones + others)), "doc_id long, text string")
+    new = {r.row.doc_id: r.text[2:-3] for r in surrogates.pseudonymise(docs, "key").collect()}
+    shape = lambda text: re.sub(r"\d", "0", text)
+    assert [t for i, t in enumerate(phones) if new[i] == t or shape(new[i]) != shape(t)] == []
+    assert [new[len(phones) + i] for i in range(len(others))] == others
+    assert new[7][2:] == new[8][1:]
+
+
 def test_surrogates_never_run_out(spark, monkeypatch):
     # Names and addresses made up for this test: more than there are short surrogates.
     monkeypatch.setattr(surrogates, "SYLLABLES", {False: ["ba", "de"], True: ["ба", "ве"]})

@@ -2,8 +2,8 @@
 
 Clear secrets (assignments to secret names, access keys, long hex strings) are reported on their own.
 Other parts prove nothing alone: a login name, a bare token, a server address. They are reported only where
-complementary parts lie within the same scope. Parts are matched by position in an interval join: a range
-frame over the positions of each document's parts, so hundreds of parts never form pairs.
+complementary parts lie in the same section or close together; a short document is one section. Parts are matched by
+window frames over the positions of each document's parts, so hundreds of parts never form pairs.
 """
 
 from __future__ import annotations
@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from .text import packed, table
 
-SCOPE = 200  # characters between complementary parts
+SCOPE = 200  # characters between complementary parts of different sections
+SHORT = 4000  # characters of a document that is one section
+# Sections start at headings, at names in brackets, and after two empty lines.
+SECTION = r"(?m)^(?:#{1,6} |\[[^\]\n]+\]\s*$)|\n[ \t\r]*\n[ \t\r]*\n"
 
 _QUOTED = r"""["']?\x20*[:=]\x20*["']?"""
 # Clear secrets: kind, pattern, group whose length counts, least length.
@@ -22,10 +25,16 @@ BASE = [
     ("access", r"AKIA[A-Z0-9]{16,}", 0, 20),
     ("hex", r"[0-9a-f]{24,}", 0, 24),
 ]
+# Bare keys have at least 20 characters: letters and digits, or also separators if there are capitals, small letters and
+# digits and the token is not just words and numbers, as paths and titles are.
+_C = "[A-Za-z0-9+/_-]"
+_KEY = (rf"(?<!{_C})(?:(?=[A-Za-z]*+[0-9])(?=[0-9]*+[A-Za-z])[A-Za-z0-9]{{20,}}+(?!{_C})|"
+        rf"(?={_C}{{20}})(?![+/_-]*+(?:(?:[A-Za-z][a-z]*+|[A-Z]++|[0-9]++)(?:[+/_-]++|(?!{_C})))++(?!{_C}))"
+        rf"(?={_C}*?[0-9])(?={_C}*?[A-Z])(?={_C}*?[a-z]){_C}++)={{0,2}}")
 # Weak parts of a credential: kind, pattern, group, least length.
 PARTS = [
     ("identifier", rf"(?i:\b(?:user(?:name)?|login|account|client_?id)){_QUOTED}([A-Za-z0-9@+_.-]+)", 1, 3),
-    ("key", r"(?<![A-Za-z0-9+/])(?=[A-Za-z0-9+/]{0,39}[0-9])(?=[A-Za-z0-9+/]{0,39}[A-Z])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/])", 0, 40),
+    ("key", _KEY, 0, 20),
     ("endpoint", rf"(?i:\b(?:host|server|endpoint)){_QUOTED}([A-Za-z0-9_./:-]+)|(?i:https?|jdbc:\w+|postgres|mysql|redis)://[^\s\"'<>]+", 0, 6),
 ]
 KINDS = [kind for kind, *_ in BASE + PARTS]
@@ -58,14 +67,22 @@ def _all_spans(text: Column, patterns: list, first_kind: int) -> Column:
 
 
 def linked_parts(parts: DataFrame, scope: int = SCOPE) -> DataFrame:
-    """Weak parts with their complement in scope, from ``parts`` (key, other, start, kind, end).
+    """Weak parts with their complement in their section or ``scope``, from ``parts`` (key, other, start, kind, end).
+
+    Parts of kind -1 are the starts of sections.
 
     A secret completes an identifier or an endpoint; a weak key needs an identifier or an access key; an
     endpoint needs both an identifier and a secret. ``key`` and ``other`` together name a document.
     """
-    near = Window.partitionBy("key", "other").orderBy("start").rangeBetween(-scope, scope)
-    kind = lambda *names: F.max(F.col("kind").isin([KINDS.index(n) for n in names])).over(near)
-    seen = parts.select("*", kind("identifier", "access").alias("who"), kind("assign", "hex", "key").alias("secret"))
+    document = Window.partitionBy("key", "other").orderBy("start")
+    near, section = document.rangeBetween(-scope, scope), Window.partitionBy("key", "other", "section")
+    placed = parts.withColumn("section", F.sum((F.col("kind") < 0).cast("int")).over(document.rangeBetween(Window.unboundedPreceding, 0)))
+
+    def kind(*names):
+        found = F.col("kind").isin([KINDS.index(n) for n in names])
+        return F.max(found).over(near) | F.max(found).over(section)
+
+    seen = placed.select("*", kind("identifier", "access").alias("who"), kind("assign", "hex", "key").alias("secret"))
     weak = KINDS.index("identifier")
     complete = (F.when(F.col("kind") == weak, F.col("secret")).when(F.col("kind") == weak + 1, F.col("who"))
                 .when(F.col("kind") == weak + 2, F.col("who") & F.col("secret")).otherwise(False))
@@ -81,9 +98,15 @@ def scan(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
     found = (docs.select(packed(docs), F.xxhash64("doc_id", text).alias("key"), F.xxhash64(text, F.lit(1)).alias("other"),
                          _all_spans(text, BASE, 0).alias("base"), _all_spans(text, PARTS, len(BASE)).alias("weak")))
+    # The value of a clear secret or of a login name is no key besides.
+    login, key = KINDS.index("identifier"), KINDS.index("key")
+    whole = F.concat("base", F.filter("weak", lambda s: s["kind"] == login))
+    own = F.filter("weak", lambda s: (s["kind"] != key) | ~F.exists(whole, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
+    own_text = F.coalesce("row.text", F.lit(""))
+    sections = F.when(F.length(own_text) > SHORT, find_spans(own_text, -1, SECTION, 0, 0)).otherwise(F.expr(f"CAST(array() AS {_SPANS})"))
     mixed = F.size(F.array_distinct(F.transform(F.concat("base", "weak"), lambda s: s["kind"]))) > 1
     parts = (found.filter((F.size("weak") > 0) & mixed)
-             .select("key", "other", F.explode(F.concat("base", "weak")).alias("s"))
+             .select("key", "other", F.explode(F.concat("base", own, sections)).alias("s"))
              .select("key", "other", "s.*").distinct())
     linked = (linked_parts(parts, scope).groupBy("key", "other").agg(F.collect_list("span").alias("linked"))
               .withColumnsRenamed({"key": "linked_key", "other": "linked_other"}))

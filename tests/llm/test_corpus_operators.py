@@ -124,11 +124,24 @@ def test_split_credentials_are_reported_only_together(spark):
              "é token = 'abcdef1'", None]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r.doc_id: r.s for r in secret_scan.scan(docs).select("row.doc_id", secret_scan.spans_text(F.col("spans")).alias("s")).collect()}
-    assert found == {0: "identifier:0:11,assign:16:34", 1: "", 2: "assign:412:430", 3: "assign:2:18", 4: ""}
+    assert found == {0: "identifier:0:11,assign:16:34", 1: "", 2: "identifier:0:11,assign:412:430", 3: "assign:2:18", 4: ""}
     clean = {r.doc_id: r.text for r in secret_scan.without_secrets(docs).collect()}
     assert clean[0] == "[identifier] and [assign]" and clean[1] == texts[1] and clean[3] == "é [assign]'"
 
 
+def test_split_credentials_link_within_a_section(spark):
+    # Credentials made up for this test.
+    keys = ["q7Rk2" * 4, "Zx81" * 8, "a9-Bc_4d" * 5 + "w2Q=", "k3J/+" * 12 + "Ab12", "R4t_" * 22]
+    settings = "[mail]\nlogin = admin7\n" + "colour = blue\n" * 400
+    texts = [f"login: admin7\n{'colour: blue' * 30}\n{k}\n" for k in keys] + [
+        settings + keys[0], settings + "[other]\n" + "size = 4\n" * 40 + keys[0], "login: " + keys[0], keys[0],
+        "login: admin7, see /Guides/2023/Some-Long-Title-Of-A-Page"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in secret_scan.without_secrets(docs).collect()}
+    assert [i for i in range(6) if "[key]" not in clean[i] or "[identifier]" not in clean[i] or keys[i % 5] in clean[i]] == []
+    assert [clean[i] for i in range(6, 10)] == texts[6:]
+
+
 def test_surrogates_keep_kind_format_and_identity(spark):
     # People and numbers made up for this test.
     texts = ["Mr. John Smith, +1 (222) 555-1234", "Mr. John Smith, +1 222 555 1234", "Mrs Ada Byron x.y1@mail.example.com", None]

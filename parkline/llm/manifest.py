@@ -8,6 +8,7 @@ each run of siblings gives the parent. Only digests are shuffled, and each level
 from __future__ import annotations
 
 from functools import reduce
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +33,16 @@ def leaf(columns: list[str]) -> Column:
     return digest(*[written(c) for c in columns])
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """``rows`` written to the shared checkpoint folder and read back.
+
+    Rows from ``checkpoint()`` keep what the optimizer knows about them, which doubles with each level of a tree.
+    """
+    path = f"{checkpoint_dir(rows.sparkSession)}/manifest-{uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def _with_siblings(nodes: DataFrame) -> DataFrame:
     """Add the digests ``before`` and ``after`` each node (tree, at, digest) in its run of ``WIDTH`` nodes."""
     slot, found, siblings = F.col("at") % WIDTH, nodes, []
@@ -61,7 +72,7 @@ def climb(nodes: DataFrame) -> tuple[list[DataFrame], DataFrame]:
         nodes = nodes.filter("n > 1")
         if nodes.isEmpty():
             return levels, reduce(DataFrame.unionByName, roots)
-        levels.append(_with_siblings(nodes).checkpoint())
+        levels.append(_stored(_with_siblings(nodes)))
         nodes = levels[-1].filter(F.col("at") % WIDTH == 0).select(
             "tree", F.floor(F.col("at") / WIDTH).alias("at"), F.ceil(F.col("n") / WIDTH).alias("n"),
             digest(F.col("digest"), F.col("after")).alias("digest"))
@@ -83,9 +94,8 @@ def descend(nodes: DataFrame, levels: list[DataFrame], tops: DataFrame) -> DataF
             below = level.withColumn("_up", F.floor(F.col("at") / WIDTH)).join(above, ["tree", "_up"])
             own = F.array(F.struct("before", "after"))
             below = below.withColumn("path", F.concat(own, "_rest")).select(*alone.columns)
-            known = below.unionByName(alone)
-        else:
-            known = alone
+            alone = below.unionByName(alone)
+        known = _stored(alone) if height else alone
     return known
 
 
@@ -113,32 +123,34 @@ def manifest(docs: DataFrame, columns: list[str] = DOCUMENT, group: str = "sourc
     With ``copy``, another copy of the same table, ``found`` is the leaf of its row with the same key: the equal one
     if there is one, else the least, else NULL.
     """
-    checkpoint_dir(docs.sparkSession)
     leaves = _leaves(docs, columns, group, key)
     kept = ["key", "digest"]
     if copy is not None:
-        there = _leaves(copy, columns, group, key).groupBy("key", "digest").agg(F.lit(True).alias("same")).checkpoint()
+        there = _leaves(copy, columns, group, key).groupBy("key", "digest").agg(F.lit(True).alias("same"))
+        there = _stored(there)
         least = there.groupBy(F.col("key").alias("_key")).agg(F.min("digest").alias("least"))
         equal = there.select(F.col("key").alias("_key"), F.col("digest").alias("_digest"), "same")
         leaves = leaves.join(equal, F.col("key").eqNullSafe(F.col("_key")) & (F.col("digest") == F.col("_digest")), "left").drop(
             "_key", "_digest").join(least, F.col("key").eqNullSafe(F.col("_key")), "left").select(
             "key", "group", "digest", F.when(F.col("same"), F.col("digest")).otherwise(F.col("least")).alias("found"))
         kept.append("found")
-    placed = global_position(leaves.checkpoint(), [F.col(c).asc_nulls_first() for c in ("group", "key", "digest")], "place")
+    placed = global_position(_stored(leaves), [F.col(c).asc_nulls_first() for c in ("group", "key", "digest")], "place")
     groups = global_position(placed.groupBy("group").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n")),
                              [F.col("group").asc_nulls_first()], "tree").withColumnRenamed("group", "_group")
     nodes = placed.join(groups, F.col("group").eqNullSafe(F.col("_group"))).select(
-        "tree", (F.col("place") - F.col("first")).alias("at"), "n", *kept).checkpoint()
+        "tree", (F.col("place") - F.col("first")).alias("at"), "n", *kept)
+    nodes = _stored(nodes)
     levels, roots = climb(nodes)
-    roots = roots.checkpoint()
+    roots = _stored(roots)
 
     subroots = roots.select(F.lit(0).cast("long").alias("tree"), (F.col("tree") - 1).alias("at"),
                             F.lit(roots.count()).cast("long").alias("n"), "digest", F.col("tree").alias("group"), "height")
+    subroots = _stored(subroots)
     upper, root = climb(subroots)
     start = F.expr("CAST(array() AS array<struct<before: string, after: string>>)")
     whole = descend(subroots, upper, root.select("tree", "height", start.alias("path"), F.col("digest").alias("root")))
-    tops = whole.select(F.col("group").alias("tree"), "height", "path", F.col("digest").alias("subroot"), "root").checkpoint()
-    return descend(nodes, levels, tops).select(
+    tops = whole.select(F.col("group").alias("tree"), "height", "path", F.col("digest").alias("subroot"), "root")
+    return descend(nodes, levels, _stored(tops)).select(
         F.col("key").alias(key), F.col("digest").alias("leaf"), *kept[2:], "subroot", "root", "path")
 
 

@@ -18,18 +18,22 @@ from parkline.session import table_path
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents that pass the base rules and the cutoffs learned from ``labels``; NULL and empty texts fail them."""
     return quality.good_documents(docs, table(spark, folder, "labels"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """One document of each group of near duplicates."""
     return shingle_join.one_of_each(docs)
 
 
 def blank_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """All documents, with credentials in their texts replaced by the kind of credential."""
     return secret_scan.without_secrets(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents dealt to the target weight of their source: some are repeated, some cut or left out."""
     return mixing.mixed_documents(docs)
 
 

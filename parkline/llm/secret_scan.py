@@ -2,7 +2,7 @@
 
 Clear secrets (assignments to secret names, access keys, long hex strings) are reported on their own.
 Other parts prove nothing alone: a login name, a bare token, a server address. They are reported only where
-complementary parts lie in the same section or close together; a short document is one section. Parts are matched by
+complementary parts lie in the same section or close together, whatever the document's length. Parts are matched by
 window frames over the positions of each document's parts, so hundreds of parts never form pairs.
 """
 
@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from .text import packed, table
 
 SCOPE = 200  # characters between complementary parts of different sections
-SHORT = 4000  # characters of a document that is one section
 # Sections start at headings, at names in brackets, and after two empty lines.
 SECTION = r"(?m)^(?:#{1,6} |\[[^\]\n]+\]\s*$)|\n[ \t\r]*\n[ \t\r]*\n"
 
@@ -102,8 +101,7 @@ def scan(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
     login, key = KINDS.index("identifier"), KINDS.index("key")
     whole = F.concat("base", F.filter("weak", lambda s: s["kind"] == login))
     own = F.filter("weak", lambda s: (s["kind"] != key) | ~F.exists(whole, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
-    own_text = F.coalesce("row.text", F.lit(""))
-    sections = F.when(F.length(own_text) > SHORT, find_spans(own_text, -1, SECTION, 0, 0)).otherwise(F.expr(f"CAST(array() AS {_SPANS})"))
+    sections = find_spans(F.coalesce("row.text", F.lit("")), -1, SECTION, 0, 0)
     mixed = F.size(F.array_distinct(F.transform(F.concat("base", "weak"), lambda s: s["kind"]))) > 1
     parts = (found.filter((F.size("weak") > 0) & mixed)
              .select("key", "other", F.explode(F.concat("base", own, sections)).alias("s"))

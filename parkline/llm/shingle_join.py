@@ -277,17 +277,21 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
-    """The documents without near duplicates: of each component the row with the least doc_id stays.
+    """The documents without near duplicates: of each component the row with the least doc_id stays, NULL last.
 
-    Rows without words, and rows without a doc_id, all stay.
+    Rows are told apart by doc_id and text, so different texts that share a doc_id both stay, and of rows alike in
+    both one stays. Rows without words all stay.
     """
-    kept = near_duplicates(docs).filter("component_id = doc_id").select(
-        F.col("doc_id").alias("kept_id"), (F.col("n_shingles") == 0).alias("wordless")).distinct()
-    rows = docs.select(packed(docs), "doc_id", "text")
-    found = rows.join(kept, F.col("doc_id") == F.col("kept_id"))
-    first = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.col("text").asc_nulls_last()))
-    once = found.withColumn("n", first).filter(F.col("wordless") | (F.col("n") == 1))
-    return once.select("row.*").unionByName(docs.filter("doc_id IS NULL"))
+    identity = F.xxhash64("doc_id", "text")
+    found = near_duplicates(docs.select(identity.alias("doc_id"), "text")).withColumnRenamed("doc_id", "id").distinct()
+    named = docs.select(identity.alias("id"), "doc_id").distinct().join(found, "id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "id"))
+    kept = named.filter("n_shingles > 0").groupBy("component_id").agg(first.alias("first")).select(
+        F.col("first.id").alias("id"), F.lit(False).alias("wordless")).unionByName(
+        named.filter("n_shingles = 0").select("id", F.lit(True).alias("wordless")).distinct())
+    rows = docs.select(packed(docs), identity.alias("id"), "doc_id").join(kept, "id")
+    copy = F.row_number().over(Window.partitionBy("id", "doc_id").orderBy("id"))
+    return rows.withColumn("copy", copy).filter(F.col("wordless") | (F.col("copy") == 1)).select("row.*")
 
 
 def link_documents(spark, folder: str) -> DataFrame:

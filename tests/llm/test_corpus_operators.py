@@ -142,6 +142,24 @@ def test_split_credentials_link_within_a_section(spark):
     assert [clean[i] for i in range(6, 10)] == texts[6:]
 
 
+def test_links_do_not_depend_on_the_length_of_the_document(spark):
+    # Credentials made up for this test.
+    pairs = ["login: admin7\n# Keys\n" + "size = 4\n" * 40 + "q7Rk2" * 4, "login: admin7\n" + "size = 4\n" * 40 + "q7Rk2" * 4]
+    texts = pairs + [p + "\n" + "plain words " * 800 for p in pairs]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.row.doc_id: len(r.spans) for r in secret_scan.scan(docs).collect()}
+    assert found == {0: 0, 1: 2, 2: 0, 3: 2}
+
+
+def test_texts_that_share_an_id_both_stay(spark):
+    rows = [(1, "one two three four five six seven", "a"), (1, "quite another text about other things", "b"),
+            (1, "quite another text about other things", "c"), (2, "one two three four five six seven", "d"),
+            (None, "one two three four five six seven", "e"), (None, "a text without any id at all", "f"), (3, None, "g"), (3, None, "g")]
+    kept = shingle_join.one_of_each(spark.createDataFrame(rows, "doc_id long, text string, id string"))
+    assert sorted(((r.doc_id or 0), r.text or "") for r in kept.collect()) == sorted([
+        (1, rows[0][1]), (1, rows[1][1]), (0, rows[5][1]), (3, ""), (3, "")])
+
+
 def test_surrogates_keep_kind_format_and_identity(spark):
     # People and numbers made up for this test.
     texts = ["Mr. John Smith, +1 (222) 555-1234", "Mr. John Smith, +1 222 555 1234", "Mrs Ada Byron x.y1@mail.example.com", None]

@@ -8,20 +8,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _accent_table(first: int = 0x00C0, last: int = 0x1EFF) -> tuple[str, str]:
-    """Lower-case Latin letters that decompose into a base letter plus combining marks.
+def _accent_table() -> tuple[str, str]:
+    """Lower-case letters of all scripts that decompose into one base letter plus combining marks.
 
-    Built by rule from Unicode canonical decomposition (Latin-1 Supplement to
-    Latin Extended Additional), which is what "strip accents" means: letters such as
+    Built by rule from Unicode canonical decomposition, which is what "strip accents" means: letters such as
     ``ø`` or ``ł`` that have no decomposition stay as they are.
     """
     accented, plain = [], []
-    for code in range(first, last + 1):
-        ch = chr(code)
-        if ch != ch.lower():
-            continue
+    for ch in map(chr, range(0x00C0, 0x2000)):
         parts = unicodedata.normalize("NFD", ch)
-        if len(parts) > 1 and all(unicodedata.combining(p) for p in parts[1:]) and parts[0].isascii():
+        if ch == ch.lower() and len(parts) > 1 and all(0x0300 <= ord(p) < 0x0370 for p in parts[1:]):
             accented.append(ch)
             plain.append(parts[0])
     return "".join(accented), "".join(plain)

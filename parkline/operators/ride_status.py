@@ -61,17 +61,24 @@ def weather_ride_status(rides: DataFrame, changes: DataFrame) -> tuple[DataFrame
 
 
 def apply_work_order_events(work_orders: DataFrame, rides: DataFrame, events: DataFrame
-                            ) -> tuple[DataFrame, DataFrame]:
+                            ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Replay report, reopen, complete and edit events; set each ride's status.
 
     ``events``: seq, maintenance_id, ride_id, action ('report', 'reopen',
     'complete', 'edit'), report_date, start_date, end_date, cost, ride_status,
     summary. Each column of an order takes its value from the last event that
     sets it (``max_by`` over seq); a ride takes the status of its last
-    status-setting event. Returns (orders after, rides after).
+    status-setting event. An event on an order that is neither stored nor
+    reported by then is refused; columns that no event sets keep their stored
+    values. Returns (orders after, rides after, refused events).
     """
-    e = events.dropDuplicates(["seq"])
     a = F.col("action")
+    stored = work_orders.select("maintenance_id", F.lit(True).alias("_stored"))
+    reported = events.filter(a == "report").groupBy("maintenance_id").agg(F.min("seq").alias("_reported"))
+    judged = events.dropDuplicates(["seq"]).join(stored, "maintenance_id", "left").join(reported, "maintenance_id", "left")
+    known = F.col("_stored").isNotNull() | F.coalesce(F.col("_reported") <= F.col("seq"), F.lit(False))
+    e = judged.filter(known).select(*events.columns)
+    refused = judged.filter(~known).select("seq", "maintenance_id", "action", F.lit("unknown_order").alias("reason"))
 
     def last(value, when):
         return F.max_by(F.struct(value.alias("v")), F.when(when, F.col("seq")))
@@ -103,7 +110,7 @@ def apply_work_order_events(work_orders: DataFrame, rides: DataFrame, events: Da
         F.max_by(status_of, "seq").alias("_status"), F.max("seq").alias("last_event_seq"))
     rides_after = rides.join(per_ride, "ride_id", "left").withColumn(
         "ride_status", F.coalesce("_status", "ride_status")).drop("_status")
-    return merged, rides_after
+    return merged, rides_after, refused
 
 
 def apply_reassignments(work_orders: DataFrame, events: DataFrame) -> tuple[DataFrame, DataFrame]:

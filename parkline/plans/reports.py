@@ -83,8 +83,7 @@ def ride_run_rollup(spark: SparkSession, source: str, load: str | None = None) -
         rejects = classified.filter("reason IS NOT NULL").select("seq", "ride_id", "ts", "rider_count", "reason")
         write_table(rejects, "ride_run_rejects")
         increments = rides.daily_ride_counts(classified.filter("reason IS NULL").drop("reason"))
-        path = write_table(increments.withColumn("load", F.lit(f"load-{load}")), "daily_ride_loads", partition_by=["load"],
-                           replace_partitions_only=True)
+        path = replace_partitions(increments.withColumn("load", F.lit(f"load-{load}")), "daily_ride_loads", "load", [f"load-{load}"])
     finally:
         classified.unpersist()
     loads = spark.read.parquet(path)

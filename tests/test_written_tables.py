@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from parkline.functions.text import contains_term
 from parkline.operators import memberships, table_changes
 from parkline.plans import admissions, members, reports
-from parkline.session import table_path
+from parkline.session import OUTPUT_DIR_KEY, table_path
 from parkline.sources.tables import Tables
 
 
@@ -17,9 +18,31 @@ def test_search_ignores_accents_of_all_latin_letters_and_loose_marks(spark):
     names = spark.createDataFrame([("Thế",), ("Nguyễn",), (None,)], "name string")
     assert [r.hit for r in names.select(contains_term("name", "the").alias("hit")).collect()] == [True, False, False]
     assert [r.hit for r in names.select(contains_term("name", "nguyen").alias("hit")).collect()] == [False, True, False]
+    greek = spark.createDataFrame([("Άννα",), ("\u0391\u0301ννα",), ("Йосиф",), ("И\u0306осиф",)], "name string")
+    for term, hits in [("αννα", [True, True, False, False]), ("йосиф", [False, False, True, True])]:
+        assert [r.hit for r in greek.select(contains_term("name", term).alias("hit")).collect()] == hits
 
 
-def test_daily_ride_table_adds_loads_and_a_rerun_changes_nothing(spark, sf0001):
+@pytest.fixture
+def own_output(spark, tmp_path):
+    """An output folder that no other test writes to."""
+    before = spark.conf.get(OUTPUT_DIR_KEY)
+    spark.conf.set(OUTPUT_DIR_KEY, str(tmp_path))
+    yield
+    spark.conf.set(OUTPUT_DIR_KEY, before)
+
+
+def test_a_load_without_accepted_runs_clears_its_counts(spark, sf0001, tmp_path, own_output):
+    reports.ride_run_rollup(spark, sf0001, "first")
+    once = reports.ride_run_rollup(spark, sf0001, "second").agg(F.sum("run_count")).first()[0]
+    tables = Tables(spark, sf0001)
+    tables.ride_runs.withColumn("rider_count", F.lit(-1).cast("long")).write.parquet(f"{tmp_path}/bad/ride_runs.parquet")
+    tables.rides.write.parquet(f"{tmp_path}/bad/rides.parquet")
+    assert reports.ride_run_rollup(spark, f"{tmp_path}/bad", "second").count() == 0
+    assert spark.read.parquet(table_path(spark, "daily_ride")).agg(F.sum("run_count")).first()[0] == once
+
+
+def test_daily_ride_table_adds_loads_and_a_rerun_changes_nothing(spark, sf0001, own_output):
     once = reports.ride_run_rollup(spark, sf0001, "first").agg(F.sum("run_count")).first()[0]
     reports.ride_run_rollup(spark, sf0001, "second")
     total = lambda: spark.read.parquet(table_path(spark, "daily_ride")).agg(F.sum("run_count")).first()[0]

@@ -179,3 +179,9 @@ def ride_weather_factors(spark: SparkSession, source: str) -> DataFrame:
     """Weather multiplier of every ride-day in the daily ride table."""
     t = _tables(spark, source)
     return closures.ride_weather_factors(_daily_ride(t), t.rides, t.weather_events)
+
+
+def promotion_results(spark: SparkSession, source: str) -> DataFrame:
+    """Paid tickets, discount and revenue of every promotion's own days."""
+    t = _tables(spark, source)
+    return promotions.promotion_results(t.promotions, t.visits)

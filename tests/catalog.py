@@ -26,6 +26,7 @@ SQL_CHECKED = {
     "demand_factors": (reports.demand_factors, closures.DEMAND_FACTORS_SQL),
     "daily_scorecard": (reports.daily_scorecard, closures.DAILY_SCORECARD_SQL),
     "best_promotion": (reports.best_promotion, promotions.BEST_PROMOTION_SQL),
+    "promotion_results": (reports.promotion_results, promotions.PROMOTION_RESULTS_SQL),
     "promotion_calendar": (reports.promotion_calendar, promotions.PROMOTION_CALENDAR_SQL),
     "promotion_summary": (reports.promotion_summary, promotions.PROMOTION_SUMMARY_SQL),
     "upcoming_promotions": (reports.upcoming_promotions, promotions.UPCOMING_PROMOTIONS_SQL),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..session import checkpoint_dir
 
 _LOW_BITS = (1 << 33) - 1  # monotonically_increasing_id keeps the row index in its low 33 bits
+BLOCK = "_block"
 
 
 def global_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
@@ -44,6 +45,46 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position")
     )
 
 
+def into_blocks(df: DataFrame, keys: list[str], order: str) -> DataFrame:
+    """Number the blocks of a distributed sort by ``keys`` and ``order`` in a column ``_block``.
+
+    A key with many rows spans several blocks, each holding one stretch of its
+    order, so that ``running`` can total it in several tasks. The result is
+    checkpointed: all later steps, and retried tasks, see the same blocks.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.repartitionByRange(*keys, order).withColumn(BLOCK, F.spark_partition_id()).checkpoint(eager=True)
+
+
+def running(df: DataFrame, keys: list[str], order: str, own: bool = True, **measures: tuple[str, Column]) -> DataFrame:
+    """Add running values per key, in ``order``, without gathering a key's rows in one task.
+
+    ``df`` carries the blocks of ``into_blocks`` for the same order; ``keys`` must not be
+    NULL. Each measure is ``name=("sum" or "min", column)`` over the key's rows up to this one, which
+    ``own=False`` leaves out. Values are computed inside each block, then combined with
+    those of the key's earlier blocks, a table with one row per key and block.
+    """
+    inside = Window.partitionBy(*keys, BLOCK).orderBy(order).rowsBetween(Window.unboundedPreceding, 0 if own else -1)
+    before = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    aggregate = {"sum": F.sum, "min": F.min}
+    zero = F.lit(0)
+    earlier = df.groupBy(*keys, BLOCK).agg(*[aggregate[how](col).alias(f"_all_{name}") for name, (how, col) in measures.items()])
+    earlier = earlier.select(*keys, BLOCK, *[aggregate[how](f"_all_{name}").over(before).alias(f"_before_{name}")
+                                             for name, (how, _) in measures.items()])
+    out = df.select("*", *[aggregate[how](col).over(inside).alias(name) for name, (how, col) in measures.items()])
+    out = out.join(earlier, [*keys, BLOCK])
+    for name, (how, _) in measures.items():
+        here, past = F.col(name), F.col(f"_before_{name}")
+        out = out.withColumn(name, F.coalesce(here, zero) + F.coalesce(past, zero) if how == "sum" else F.least(here, past))
+    return out.drop(*[f"_before_{name}" for name in measures])
+
+
+def join_per_key(df: DataFrame, per_key: DataFrame, keys: list[str]) -> DataFrame:
+    """Left-join a table with one row per key to rows in blocks, block by block, so that a hot key is spread."""
+    spread = df.select(*keys, BLOCK).distinct().join(per_key, keys)
+    return df.join(spread, [*keys, BLOCK], "left")
+
+
 def spread_null_key(key: str, salt_from: str, buckets: int = 4096) -> Column:
     """Join key in which NULLs become distinct negative values that match nothing.
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.filters import directed, matching
-from ..functions.ordering import global_position
+from ..functions.ordering import global_position, into_blocks, join_per_key, running
 from ..functions.text import any_contains, fold, full_name
 from ..session import checkpoint_dir
 from .admissions import ordered_debit
@@ -168,25 +168,25 @@ def restock_fold(changes: DataFrame, start: DataFrame) -> tuple[DataFrame, DataF
     ``def_count - count``; afterwards (or when one was pending from the start)
     each firing removal adds its decrement. Because counts only fall, this is
     the running sum of firing decrements on top of the starting quantity, or
-    ``def_count - count`` once a request was created: windows per (vendor,
-    item) over the removals, no row-by-row fold. Removals of shelved pairs
+    ``def_count - count`` once a request was created: running sums per (vendor,
+    item) that split a hot item over tasks, no row-by-row fold. Removals of shelved pairs
     only; non-positive quantities are ignored.
     Returns (one row per removal: count_after, pending_after, action;
     one row per touched pair: count, pending).
     """
     removed = changes.filter(F.col("quantity") > 0).select("seq", "vendor_id", "item_id", "quantity")
-    key = Window.partitionBy("vendor_id", "item_id").orderBy("seq")
-    upto = key.rowsBetween(Window.unboundedPreceding, 0)
-    rows = removed.join(start, ["vendor_id", "item_id"])
-    rows = (rows.withColumn("count_after", F.col("start_count") - F.sum("quantity").over(upto))
+    pair = ["vendor_id", "item_id"]
+    rows = join_per_key(into_blocks(removed, pair, "seq"), start.withColumn("_shelved", F.lit(True)), pair).filter("_shelved")
+    rows = (running(rows, pair, "seq", _removed=("sum", F.col("quantity")))
+            .withColumn("count_after", F.col("start_count") - F.col("_removed"))
             .withColumn("_fires", F.col("min_count").isNotNull() & F.col("def_count").isNotNull()
-                        & (F.col("count_after") < F.col("min_count")))
-            .withColumn("_fired_so_far", F.max(F.col("_fires").cast("int")).over(upto))
-            .withColumn("_grown", F.sum(F.when(F.col("_fires"), F.col("quantity")).otherwise(0)).over(upto)))
+                        & (F.col("count_after") < F.col("min_count"))))
+    rows = running(rows, pair, "seq", _fired=("sum", F.col("_fires").cast("int")),
+                   _grown=("sum", F.when(F.col("_fires"), F.col("quantity"))))
     had = F.col("start_pending").isNotNull()
     pending_after = (F.when(had, F.col("start_pending") + F.col("_grown"))
-                     .when(F.col("_fired_so_far") == 1, F.col("def_count") - F.col("count_after")))
-    first_fire = F.col("_fires") & (F.coalesce(F.lag(F.col("_fires").cast("int")).over(key), F.lit(0)) == 0)
+                     .when(F.col("_fired") > 0, F.col("def_count") - F.col("count_after")))
+    first_fire = F.col("_fires") & (F.col("_fired") == 1)
     action = F.when(~F.col("_fires"), F.lit(None)).when(~had & first_fire, "created").otherwise("grown")
     per_change = rows.select("seq", "vendor_id", "item_id", "quantity", F.col("count_after").cast("long"),
                              pending_after.cast("long").alias("pending_after"), action.alias("action"),

@@ -87,6 +87,20 @@ SCHEMAS: dict[str, T.StructType] = {
 
 VENUE_TABLES = list(SCHEMAS)
 
+# Tables of the shops' products, places and stock log.
+SHOP_SCHEMAS: dict[str, T.StructType] = {
+    "shop_products": _schema(
+        ("item_id", L), ("public_item_id", S), ("item_type", S), ("item_name", S), ("price", MONEY), ("summary", S),
+    ),
+    "venue_shops": _schema(
+        ("vendor_id", L), ("public_vendor_id", S), ("vendor_name", S), ("location_id", L), ("vendor_status", S),
+    ),
+    "shop_log": _schema(
+        ("seq", L), ("request_id", S), ("ts", TS), ("kind", S), ("vendor_id", L), ("item_id", L), ("quantity", L),
+        ("min_count", L), ("def_count", L), ("employee_id", L),
+    ),
+}
+
 # Declared enum domains, in their sort order.
 ENUMS: dict[str, list[str]] = {
     "employees.gender": ["Male", "Female", "Other"],

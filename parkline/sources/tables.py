@@ -7,7 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .schemas import SCHEMAS, VENUE_TABLES
+from .schemas import SCHEMAS, SHOP_SCHEMAS, VENUE_TABLES
+
+DECLARED = SCHEMAS | SHOP_SCHEMAS
 
 
 class SchemaMismatch(ValueError):
@@ -24,7 +26,7 @@ def check_stored_schema(spark: SparkSession, name: str, source: str, fmt: str =
     Only file footers are read. Without this check a declared column that is
     missing from the files would silently read as NULL.
     """
-    declared = SCHEMAS[name]
+    declared = DECLARED[name]
     stored = {f.name: f.dataType for f in spark.read.format(fmt).load(table_location(source, name, fmt)).schema}
     problems = []
     for field in declared:
@@ -41,7 +43,7 @@ def load_table(spark: SparkSession, source: str, name: str, fmt: str = "parquet"
     """Scan one venue table with its declared schema (never inferred)."""
     if verify:
         check_stored_schema(spark, name, source, fmt)
-    return spark.read.format(fmt).schema(SCHEMAS[name]).load(table_location(source, name, fmt))
+    return spark.read.format(fmt).schema(DECLARED[name]).load(table_location(source, name, fmt))
 
 
 class Tables:
@@ -53,7 +55,7 @@ class Tables:
         self.fmt = fmt
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in SCHEMAS:
+        if name in DECLARED:
             return load_table(self.spark, self.source, name, self.fmt)
         raise AttributeError(name)
 

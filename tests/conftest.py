@@ -27,6 +27,16 @@ def spark():
     yield session
 
 
+@pytest.fixture
+def many_blocks(spark):
+    """Keep even small sorts in several partitions, as large tables have them."""
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    yield
+    spark.conf.set(key, before)
+
+
 @pytest.fixture(scope="session")
 def sf001() -> str:
     return os.path.join(data_dir(), "sf0.01")

@@ -8,10 +8,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from parkline.functions.ordering import into_blocks, running
 from parkline.operators import admissions, inventory, maintenance, memberships, ride_status
 
 
-def test_ordered_debit_equals_a_sequential_loop(spark):
+def test_ordered_debit_equals_a_sequential_loop(spark, many_blocks):
     rng = random.Random(7)
     reqs, starts = [], {}
     for key in range(12):
@@ -29,6 +30,19 @@ def test_ordered_debit_equals_a_sequential_loop(spark):
         assert got[seq] == (ok, balance[key]), seq
 
 
+def test_running_values_of_a_hot_key_span_blocks(spark, many_blocks):
+    rows = spark.range(2000).selectExpr("IF(id % 3 = 0, id, 7) AS k", "id AS seq", "id % 11 - 6 AS n")
+    blocks = into_blocks(rows, ["k"], "seq")
+    assert blocks.filter("k = 7").select("_block").distinct().count() > 2
+    total = running(blocks, ["k"], "seq", total=("sum", F.col("n")), least=("min", F.col("n")))
+    got = {r.seq: (r.total, r.least) for r in total.filter("k = 7").collect()}
+    total, least = 0, 99
+    for i in range(2000):
+        if i % 3 or i == 7:
+            total, least = total + i % 11 - 6, min(least, i % 11 - 6)
+            assert got[i] == (total, least)
+
+
 def test_destock_rejects_consume_nothing(spark):
     stock = spark.createDataFrame([(1, 1, 4, 10, 50), (1, 2, 0, 10, 50)],
                                   "item_id long, vendor_id long, count long, min_count long, def_count long")

@@ -8,10 +8,13 @@ distributed order; public ids are hashes of the request, so reruns agree.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.ordering import global_position
+from ..session import checkpoint_dir
 from .members import add_one_year, household_id
 
 
@@ -107,8 +110,8 @@ def renew_memberships(requests: DataFrame, members: DataFrame, membership_types:
     ``requests``: seq, ts, membership_id, payment_method_id. A request needs a
     known primary member, a payment method of that member, and eligibility on
     the request's day (from 60 days before the end date, or already expired).
-    The first valid request of a member renews; later ones are then no longer
-    eligible. The new term starts at the later of the end date and the request
+    Each request is judged by the end date that the member's renewals before it left, so
+    one batch may renew a member several times, a year apart. The new term starts at the later of the end date and the request
     day and lasts a year; the price uses today's household size. The end date
     moves for the member and the dependents; start dates and passes stay.
     Returns (members after, new ledger rows, one row per request with outcome).
@@ -125,24 +128,21 @@ def renew_memberships(requests: DataFrame, members: DataFrame, membership_types:
     reason = (F.when(F.col("_known").isNull(), "unknown_member")
               .when(F.col("payment_method_id").isNull() | (F.col("_owner").isNull())
                     | (F.col("_owner") != F.col("membership_id")), "invalid_payment_method")
-              .when(F.col("base_price").isNull(), "unknown_tier")
-              .when(day < F.date_sub("end_date", 60), "not_eligible"))
+              .when(F.col("base_price").isNull(), "unknown_tier"))
     j = j.withColumn("_static", reason)
-    first = j.filter(F.col("_static").isNull()).groupBy("membership_id").agg(F.min("seq").alias("_first"))
-    j = j.join(first, "membership_id", "left").withColumn(
-        "reason", F.coalesce("_static", F.when(F.col("seq") != F.col("_first"), F.lit("not_eligible"))))
-    ok = j.filter(F.col("reason").isNull())
+    terms = renewal_terms(j.filter(F.col("_static").isNull()).select("seq", "membership_id", day.alias("day"), "end_date"))
+    j = j.join(terms.drop("membership_id"), "seq", "left").withColumn(
+        "reason", F.coalesce("_static", F.when(F.col("_end").isNull(), F.lit("not_eligible"))))
     people = (F.lit(1) + F.coalesce("_deps", F.lit(0))).cast("long")
-    new_start = F.greatest(F.col("end_date"), day)
-    renewed = ok.select("seq", "ts", "membership_id", "type_id", "type_name", "payment_method_id",
-                        new_start.alias("_start"), add_one_year(new_start).alias("_end"),
-                        household_price(people).alias("_price"))
+    renewed = j.filter(F.col("reason").isNull()).select(
+        "seq", "ts", "membership_id", "type_id", "type_name", "payment_method_id", "_start", "_end",
+        household_price(people).alias("_price"))
     ledger = renewed.select(
         _public_id("renewal", F.col("seq")).alias("public_purchase_id"), "membership_id",
         F.col("ts").alias("purchase_date"), "type_id", F.col("type_name").alias("type_name_snapshot"),
         F.col("_price").alias("price_paid"), F.col("_start").alias("purchased_start_date"),
         F.col("_end").alias("purchased_end_date"), "payment_method_id")
-    new_end = renewed.select(F.col("membership_id").alias("_hh"), F.col("_end").alias("_new_end"))
+    new_end = terms.groupBy(F.col("membership_id").alias("_hh")).agg(F.max("_end").alias("_new_end"))
     after = members.withColumn("_hh", household_id()).join(new_end, "_hh", "left").withColumn(
         "end_date", F.coalesce("_new_end", "end_date")).drop("_hh", "_new_end")
     outcome = j.select("seq", "membership_id", F.when(F.col("reason").isNull(), "renewed").otherwise("refused")
@@ -150,6 +150,29 @@ def renew_memberships(requests: DataFrame, members: DataFrame, membership_types:
     return after, ledger, outcome
 
 
+def renewal_terms(requests: DataFrame) -> DataFrame:
+    """The requests that renew, with their new terms: (seq, membership_id, _start, _end).
+
+    ``requests``: seq, membership_id, day, end_date. Each round takes every member's first request that is
+    eligible against the current end date, refuses those before it, and judges those after
+    it by the new end date. A renewal adds a year, so the rounds are at most the years that the batch spans.
+    """
+    checkpoint_dir(requests.sparkSession)
+    pending, found = requests, []
+    while True:
+        due = pending.filter(F.col("day") >= F.date_sub(F.coalesce("end_date", "day"), 60))
+        start = F.greatest("_first.end_date", "_first.day")
+        renewed = (due.groupBy("membership_id").agg(F.min(F.struct("seq", "day", "end_date")).alias("_first"))
+                   .select("_first.seq", "membership_id", start.alias("_start"), add_one_year(start).alias("_end"))
+                   .checkpoint(eager=True))
+        found.append(renewed)
+        if renewed.isEmpty():
+            return reduce(DataFrame.unionByName, found)
+        moved = renewed.select("membership_id", F.col("seq").alias("_after"), F.col("_end").alias("end_date"))
+        pending = (pending.drop("end_date").join(moved, "membership_id").filter(F.col("seq") > F.col("_after"))
+                   .select("seq", "membership_id", "day", "end_date").checkpoint(eager=True))
+
+
 def apply_payment_events(events: DataFrame, methods: DataFrame | None = None) -> DataFrame:
     """Replay add, delete and set-default events on member payment methods.
 

@@ -240,3 +240,31 @@ def test_ride_status_replay_equals_a_sequential_loop(spark):
                 before, status = status, ride_status.next_status(status, kind, value)
                 expected[(seq, ride)] = (before, status)
     assert got == expected
+
+
+def test_renewals_are_judged_by_the_end_date_left_before_them(spark):
+    rng = random.Random(5)
+    day0 = dt.date(2024, 1, 1)
+    ends = {m: day0 + dt.timedelta(days=rng.randint(0, 500)) for m in range(1, 9)}
+    people = spark.createDataFrame([(m, None, 1, e) for m, e in ends.items()] + [(20, 1, 1, ends[1])],
+                                   "membership_id long, primary_member_id long, type_id long, end_date date")
+    tiers = spark.sql("SELECT 1L AS type_id, 'Gold' AS type_name, 100.00BD AS base_price, 2L AS base_members, "
+                      "30.00BD AS additional_member_price")
+    methods = spark.createDataFrame([(m, m) for m in ends], "payment_method_id long, membership_id long")
+    asked = sorted((rng.randint(0, 1400), rng.randint(1, 8)) for _ in range(70))
+    rows = [(seq, dt.datetime.combine(day0 + dt.timedelta(days=d), dt.time(9)), m, m) for seq, (d, m) in enumerate(asked)]
+    after, ledger, outcome = memberships.renew_memberships(
+        spark.createDataFrame(rows, "seq long, ts timestamp_ntz, membership_id long, payment_method_id long"), people, tiers, methods)
+    current, terms, status = dict(ends), [], {}
+    for seq, ts, m, _ in rows:
+        fits = ts.date() >= current[m] - dt.timedelta(days=60)
+        status[seq] = "renewed" if fits else "refused"
+        if fits:
+            start = max(current[m], ts.date())
+            leap = (start.month, start.day) == (2, 29)
+            current[m] = dt.date(start.year + 1, 3, 1) if leap else start.replace(year=start.year + 1)
+            terms.append((m, start, current[m]))
+    assert {r.seq: r.status for r in outcome.collect()} == status
+    assert sorted((r.membership_id, r.purchased_start_date, r.purchased_end_date) for r in ledger.collect()) == sorted(terms)
+    assert max(sum(t[0] == m for t in terms) for m in ends) > 2
+    assert {r.membership_id: r.end_date for r in after.collect()} == {**current, 20: current[1]}

@@ -9,6 +9,12 @@ import numpy as np
 LINKS = 16  # links chosen per node; as many more may lead back to it
 LAYER = 16  # each layer has one node in so many of the layer below
 CHUNK = 512
+CELLS = 1 << 22  # cosines held at once, so that the memory of a task doesn't grow with its shard
+
+
+def at_once(columns: int, most: int = CHUNK) -> int:
+    """How many rows to compare with ``columns`` vectors in one step."""
+    return max(1, min(most, CELLS // max(1, columns)))
 
 
 def units(vectors: np.ndarray) -> np.ndarray:
@@ -30,9 +36,9 @@ def _connect(vectors: np.ndarray) -> np.ndarray:
     Each node is linked to near earlier ones, none of which is nearer to another of them than to the node. Links lead
     back, too; where too many do, those to nodes that have no nearer way in come first.
     """
-    edges = []
-    for start in range(0, len(vectors), CHUNK):
-        new = vectors[start:start + CHUNK]
+    edges, step = [], at_once(len(vectors))
+    for start in range(0, len(vectors), step):
+        new = vectors[start:start + step]
         near = new @ vectors[:start + len(new)].T
         near[np.arange(near.shape[1]) >= start + np.arange(len(new))[:, None]] = -2
         found = _top(near, 3 * LINKS)
@@ -85,8 +91,9 @@ class SmallWorld:
         A beam of an eighth of the nodes or more compares the query with all of them instead.
         """
         nodes, near = [], []
-        for start in range(0, len(queries), CHUNK):
-            part = queries[start:start + CHUNK].astype("f4")
+        step = at_once(len(self.vectors))
+        for start in range(0, len(queries), step):
+            part = queries[start:start + step].astype("f4")
             if beam * 8 >= len(self.vectors):
                 found = part @ self.vectors.T
                 at = _top(found, beam)
@@ -137,12 +144,16 @@ class SmallWorld:
         rows, found = [], []
         todo, beam = np.arange(len(queries)), self.beam
         while len(todo):
-            nodes, near = self.search(queries[todo], beam)
-            full = (near >= least[todo, None]).all(axis=1) & (beam < len(self.vectors))
-            row, column = np.nonzero((near >= least[todo, None]) & ~full[:, None] & (nodes >= 0))
-            rows.append(todo[row])
-            found.append(nodes[row, column])
-            todo, beam = todo[full], beam * 4
+            wider, step = [], at_once(min(beam, len(self.vectors)), 4 * CHUNK)
+            for start in range(0, len(todo), step):
+                part = todo[start:start + step]
+                nodes, near = self.search(queries[part], beam)
+                full = (near >= least[part, None]).all(axis=1) & (beam < len(self.vectors))
+                row, column = np.nonzero((near >= least[part, None]) & ~full[:, None] & (nodes >= 0))
+                rows.append(part[row])
+                found.append(nodes[row, column])
+                wider.append(part[full])
+            todo, beam = np.concatenate(wider), beam * 4
         return np.concatenate([*rows, np.zeros(0, "i8")]), np.concatenate([*found, np.zeros(0, "i8")])
 
     def dump(self) -> bytes:

@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir, ship_package
 from .components import components
-from .small_world import SmallWorld, units
+from .small_world import SmallWorld, at_once, units
 from .text import table
 
 COSINE = 0.9
 SHARD = 50_000  # vectors of a shard; there are LEAST_SHARDS at least
 LEAST_SHARDS = 4
-ASKED = 4096  # heads looked up in one task
+ASKED = 16_384  # heads looked up in one task, which is sent the whole graph of a shard
 _ANGLE = math.acos(COSINE)
 _BALL = math.cos(_ANGLE / 2 - 1e-6)
 _SLACK = 1e-3  # single precision of the graphs, in radians
@@ -38,11 +38,12 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
 def heads_of(vectors: np.ndarray) -> np.ndarray:
     """For each unit vector the index of its ball's head, which is within half the linking angle of it."""
     head = np.full(len(vectors), -1)
-    heads = np.zeros(0, "i8")
-    for start in range(0, len(vectors), 1024):
-        part = vectors[start:start + 1024]
-        if len(heads):
-            near = part @ vectors[heads].T
+    heads, centres, count = np.zeros(len(vectors), "i8"), np.empty_like(vectors), 0
+    start = 0
+    while start < len(vectors):
+        part = vectors[start:start + at_once(count, 1024)]
+        if count:
+            near = part @ centres[:count].T
             best = near.argmax(axis=1)
             inside = near[np.arange(len(part)), best] >= _BALL
             head[start:start + len(part)][inside] = heads[best[inside]]
@@ -52,7 +53,9 @@ def heads_of(vectors: np.ndarray) -> np.ndarray:
             if head[one] < 0:
                 head[free[near[k] & (head[free] < 0)]] = one
                 head[one] = one
-        heads = np.concatenate([heads, free[head[free] == free]])
+        new = free[head[free] == free]
+        heads[count:count + len(new)], centres[count:count + len(new)] = new, vectors[new]
+        count, start = count + len(new), start + len(part)
     return head
 
 
@@ -110,9 +113,10 @@ def links_between(pairs: DataFrame, members: DataFrame) -> DataFrame:
         vectors, ids = _matrix(rows["vector"]), rows["id"].to_numpy()
         left, right = vectors[~side], vectors[side]
         ours, theirs = np.zeros(len(left), "i8"), np.zeros(len(right), "i8")
-        for start in range(0, len(left), 1024):
-            linked = left[start:start + 1024] @ right.T >= COSINE
-            ours[start:start + 1024] = linked.sum(axis=1)
+        step = at_once(len(right), 1024)
+        for start in range(0, len(left), step):
+            linked = left[start:start + step] @ right.T >= COSINE
+            ours[start:start + step] = linked.sum(axis=1)
             theirs += linked.sum(axis=0)
         ids, links = np.concatenate([ids[~side], ids[side]]), np.concatenate([ours, theirs])
         found = pa.table({"id": ids, "links": links})

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -66,3 +67,13 @@ def test_beams_full_of_near_nodes_are_widened():
     world = SmallWorld(units(np.concatenate([near, draw.normal(size=(5000, 32))]))[draw.permutation(5900)])
     i, _ = world.within(units(centre[None]), np.array([0.8]))
     assert len(i) == (world.vectors @ units(centre[None])[0] >= 0.8).sum() >= 890
+
+
+def test_memory_of_a_shard_is_bounded():
+    vectors = units(np.random.default_rng(4).normal(size=(16_000, 16)))
+    tracemalloc.start()
+    vector_groups.heads_of(vectors)
+    SmallWorld(vectors).within(vectors[:2000], np.full(2000, 0.9))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100e6

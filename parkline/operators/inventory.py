@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.filters import directed, matching
-from ..functions.ordering import global_position, into_blocks, join_per_key, running
+from ..functions.ordering import busy_keys, fold_per_key, global_position, into_blocks, join_per_key, running, stored
 from ..functions.text import any_contains, fold, full_name
 from ..session import checkpoint_dir
 from .admissions import ordered_debit
@@ -239,19 +239,15 @@ def destock(removals: DataFrame, inventory: DataFrame) -> tuple[DataFrame, DataF
 
     Returns (one row per removal with status, reason and count after; stock after).
     """
-    rows = removals.dropDuplicates(["seq"])
     pair = ["vendor_id", "item_id"]
-    known = rows.join(inventory.select(*pair, F.lit(True).alias("_shelved")), pair, "left")
-    static = (F.when(F.col("_shelved").isNull(), "not_shelved")
-              .when(F.col("quantity").isNull() | (F.col("quantity") <= 0), "bad_quantity"))
-    known = known.withColumn("_static", static)
-    folded = ordered_debit(known.filter(F.col("_static").isNull()).select("seq", *pair, "quantity"),
-                           inventory.select(*pair, F.col("count").alias("balance")), pair, "quantity")
-    out = known.join(folded, "seq", "left")
-    reason = F.coalesce(F.col("_static"), F.when(~F.col("accepted"), F.lit("insufficient_stock")))
-    result = out.select("seq", "vendor_id", "item_id", "quantity",
-                        F.when(reason.isNull(), "accepted").otherwise("rejected").alias("status"),
-                        reason.alias("reason"), F.col("balance_after").alias("count_after"))
+    folded = ordered_debit(removals.dropDuplicates(["seq"]), inventory.select(*pair, F.col("count").alias("balance")), pair,
+                           "quantity", busy_keys(removals, pair))
+    reason = (F.when(~F.col("known"), "not_shelved")
+              .when(F.col("quantity").isNull() | (F.col("quantity") <= 0), "bad_quantity")
+              .when(~F.col("accepted"), "insufficient_stock"))
+    result = folded.select("seq", *pair, "quantity", F.when(F.col("accepted"), "accepted").otherwise("rejected").alias("status"),
+                           reason.alias("reason"),
+                           F.when(F.col("known") & (F.col("quantity") > 0), F.col("balance_after")).alias("count_after"))
     used = result.filter(F.col("status") == "accepted").groupBy("vendor_id", "item_id").agg(
         F.sum("quantity").alias("_used"))
     stock = (inventory.join(used, ["vendor_id", "item_id"], "left")

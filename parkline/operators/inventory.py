@@ -161,21 +161,53 @@ def restock_start(inventory: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def restock_fold(changes: DataFrame, start: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Apply stock removals in seq order with the auto-restock rule, set-based.
+    """Apply stock removals in seq order with the auto-restock rule.
 
     A removal fires when both levels are set and the new count is under the
     minimum. With nothing pending the first firing creates a request for
     ``def_count - count``; afterwards (or when one was pending from the start)
-    each firing removal adds its decrement. Because counts only fall, this is
-    the running sum of firing decrements on top of the starting quantity, or
-    ``def_count - count`` once a request was created: running sums per (vendor,
-    item) that split a hot item over tasks, no row-by-row fold. Removals of shelved pairs
-    only; non-positive quantities are ignored.
+    each firing removal adds its decrement. Removals of shelved pairs
+    only; non-positive quantities are ignored. Pairs with very many removals are spread over tasks.
     Returns (one row per removal: count_after, pending_after, action;
-    one row per touched pair: count, pending).
+    one row per touched pair: count, pending, pending_request_id, and the seq that created a request).
     """
     removed = changes.filter(F.col("quantity") > 0).select("seq", "vendor_id", "item_id", "quantity")
     pair = ["vendor_id", "item_id"]
+    start = start.select(*pair, "start_count", "min_count", "def_count", "start_pending", "pending_request_id")
+
+    def take(state: tuple | None, quantity: int) -> tuple:
+        if state is None:
+            return None, (False, None, None, None, None)
+        count, least, target, pending, request = state
+        count, action = None if count is None else count - quantity, None
+        if None not in (count, least, target) and count < least:
+            action = "created" if pending is None else "grown"
+            pending = target - count if pending is None else pending + quantity
+        return (count, least, target, pending, request), (True, count, pending, action, request)
+
+    results = "_shelved boolean, count_after long, pending_after long, action string, pending_request_id long"
+    busy = busy_keys(removed, pair)
+    if busy.isEmpty():
+        per_change = fold_per_key(removed, start, pair, "seq", "quantity", take, results).filter("_shelved").drop("_shelved")
+    else:
+        calm = fold_per_key(removed.join(F.broadcast(busy), pair, "left_anti"), start, pair, "seq", "quantity", take, results)
+        per_change = calm.filter("_shelved").drop("_shelved").unionByName(
+            _restock_in_blocks(removed.join(F.broadcast(busy), pair, "left_semi"), start))
+    per_change = stored(per_change)
+    final = per_change.groupBy(*pair).agg(
+        F.max_by("count_after", "seq").alias("count"), F.max_by("pending_after", "seq").alias("pending"),
+        F.max("pending_request_id").alias("pending_request_id"),
+        F.min(F.when(F.col("action") == "created", F.col("seq"))).alias("created_seq"))
+    return per_change, final
+
+
+def _restock_in_blocks(removed: DataFrame, start: DataFrame) -> DataFrame:
+    """Removals as in ``restock_fold``, for pairs with very many of them.
+
+    Because counts only fall, the pending quantity is the running sum of firing decrements on top of the
+    starting quantity, or ``def_count - count`` once a request was created: running sums that split a pair over tasks.
+    """
+    pair = ["vendor_id", "item_id"]
     rows = join_per_key(into_blocks(removed, pair, "seq"), start.withColumn("_shelved", F.lit(True)), pair).filter("_shelved")
     rows = (running(rows, pair, "seq", _removed=("sum", F.col("quantity")))
             .withColumn("count_after", F.col("start_count") - F.col("_removed"))
@@ -188,12 +220,8 @@ def restock_fold(changes: DataFrame, start: DataFrame) -> tuple[DataFrame, DataF
                      .when(F.col("_fired") > 0, F.col("def_count") - F.col("count_after")))
     first_fire = F.col("_fires") & (F.col("_fired") == 1)
     action = F.when(~F.col("_fires"), F.lit(None)).when(~had & first_fire, "created").otherwise("grown")
-    per_change = rows.select("seq", "vendor_id", "item_id", "quantity", F.col("count_after").cast("long"),
-                             pending_after.cast("long").alias("pending_after"), action.alias("action"),
-                             "pending_request_id")
-    final = per_change.groupBy("vendor_id", "item_id").agg(
-        F.max_by("count_after", "seq").alias("count"), F.max_by("pending_after", "seq").alias("pending"))
-    return per_change, final
+    return rows.select("seq", *pair, "quantity", F.col("count_after").cast("long"),
+                       pending_after.cast("long").alias("pending_after"), action.alias("action"), "pending_request_id")
 
 
 def auto_restock(inventory: DataFrame, changes: DataFrame, requests: DataFrame, vendors: DataFrame | None = None,
@@ -205,12 +233,11 @@ def auto_restock(inventory: DataFrame, changes: DataFrame, requests: DataFrame,
     requester, the shop's location and the ``as_of`` date.
     Returns (requests after, stock after).
     """
-    per_change, final = restock_fold(changes, restock_start(inventory, requests))
-    grown = per_change.filter(F.col("pending_request_id").isNotNull()).groupBy("pending_request_id").agg(
-        F.max_by("pending_after", "seq").alias("_qty"))
-    created = per_change.filter(F.col("pending_request_id").isNull() & F.col("pending_after").isNotNull()).groupBy(
-        "vendor_id", "item_id").agg(F.max_by("pending_after", "seq").alias("requested_count"),
-                                    F.min(F.when(F.col("action") == "created", F.col("seq"))).alias("_first_seq"))
+    _, final = restock_fold(changes, restock_start(inventory, requests))
+    final = stored(final)
+    grown = final.filter(F.col("pending_request_id").isNotNull()).select("pending_request_id", F.col("pending").alias("_qty"))
+    created = final.filter(F.col("pending_request_id").isNull() & F.col("pending").isNotNull()).select(
+        "vendor_id", "item_id", F.col("pending").alias("requested_count"), F.col("created_seq").alias("_first_seq"))
     top = requests.agg(F.coalesce(F.max("request_id"), F.lit(0))).first()[0]
     created = global_position(created, [F.col("_first_seq"), F.col("vendor_id"), F.col("item_id")], "_pos")
     if vendors is not None:

@@ -288,10 +288,82 @@ def checkout_baskets(lines: DataFrame, inventory: DataFrame, items: DataFrame) -
     ``lines``: seq, basket_id, vendor_id, item_id, quantity. Baskets are taken
     in the order of their first line. Lines without a positive quantity are
     skipped; a basket left with no lines or with an unshelved item fails on its
-    own. The rest is an ordered fold
-    (a failed basket takes nothing), computed in rounds without gathering a
-    shop's baskets anywhere. Running totals per (shop, item) in basket order
-    assume every earlier basket is accepted, the most stock they could use:
+    own, and a failed basket takes nothing. Each task takes the baskets of its shops one after another. Shops with
+    very many baskets or shelves, and shops that share a basket, are settled in rounds spread over tasks instead.
+    Returns (one row per basket, stock after). ``sold`` lists an accepted
+    basket's lines with price and subtotal; ``total`` is their sum.
+    """
+    pair = ["vendor_id", "item_id"]
+    # A product that is listed several times is sold once, and shown with each of its prices.
+    prices = items.groupBy("item_id").agg(F.collect_list(F.struct("price")).alias("prices"))
+    priced = lines.dropDuplicates(["seq"]).join(prices, "item_id", "left")
+    line, shops = F.struct("seq", *pair, "quantity", "prices"), F.count("vendor_id")
+    baskets = stored(priced.groupBy("basket_id").agg(
+        F.min("seq").alias("first_seq"), F.min_by("vendor_id", "seq").alias("_bvendor"), F.count(F.lit(1)).alias("lines"),
+        (F.coalesce(F.min("vendor_id") != F.max("vendor_id"), F.lit(False)) | ((shops > 0) & (shops < F.count(F.lit(1)))))
+        .alias("_across"),
+        F.sort_array(F.collect_list(F.when(F.col("quantity") > 0, line))).alias("_wanted")).withColumnRenamed("_bvendor", "vendor_id"))
+    shelved = inventory.select(*pair, "count").dropna(subset=pair)
+    shared = baskets.filter("_across").select(F.explode("_wanted.vendor_id").alias("vendor_id"))
+    busy = busy_keys(baskets.select("vendor_id").unionByName(shelved.select("vendor_id")), ["vendor_id"])
+    tangled = stored(shared.unionByName(busy).distinct().withColumn("_tangled", F.lit(True)))
+    shelves = shelved.groupBy("vendor_id").agg(F.collect_list(F.struct("item_id", "count")).alias("shelves"))
+
+    def take(state: tuple | None, asked: list[dict]) -> tuple:
+        if not asked:
+            return state, ("empty_basket",)
+        left = state[0] if state else {}
+        if isinstance(left, list):
+            left = {shelf["item_id"]: shelf["count"] for shelf in left}
+        need = {}
+        for one in asked:
+            need[one["item_id"]] = need.get(one["item_id"], 0) + one["quantity"]
+        if any(item not in left for item in need):
+            reason = "not_shelved"
+        elif any(left[item] is None or count > left[item] for item, count in need.items()):
+            reason = "short_stock"
+        else:
+            reason = None
+            for item, count in need.items():
+                left[item] -= count
+        return (left,) if state else None, (reason,)
+
+    def in_order(some: DataFrame) -> DataFrame:
+        asked = F.transform("_wanted", lambda one: F.struct(one["item_id"].alias("item_id"), one["quantity"].alias("quantity")))
+        return fold_per_key(some.withColumn("_asked", asked), shelves, ["vendor_id"], "first_seq", "_asked", take,
+                            "reason string").drop("_asked")
+
+    if tangled.isEmpty():
+        decided = in_order(baskets)
+    else:
+        marked = baskets.join(F.broadcast(tangled), "vendor_id", "left").withColumn(
+            "_tangled", F.col("_across") | F.col("_tangled").isNotNull())
+        decided = in_order(marked.filter(~F.col("_tangled")).drop("_tangled")).unionByName(
+            _checkout_in_rounds(marked.filter("_tangled").drop("_tangled"), shelved))
+    decided = stored(decided)
+    ok = F.col("reason").isNull()
+    unpriced = F.array(F.struct(F.lit(None).cast(items.schema["price"].dataType).alias("price")))
+    sold = F.when(ok, F.sort_array(F.flatten(F.transform("_wanted", lambda one: F.transform(
+        F.coalesce(one["prices"], unpriced), lambda listed: F.struct(
+            one["seq"].alias("seq"), one["item_id"].alias("item_id"), one["quantity"].alias("quantity"),
+            listed["price"].alias("price"),
+            (one["quantity"] * F.coalesce(listed["price"], F.lit(0))).cast("decimal(20,2)").alias("subtotal")))))))
+    add = lambda kind, name: F.aggregate("sold", F.lit(0).cast(kind), lambda total, one: (total + one[name]).cast(kind))
+    result = decided.withColumn("sold", sold).select(
+        "basket_id", "vendor_id", "first_seq", F.when(ok, "accepted").otherwise("rejected").alias("status"), "reason",
+        F.col("lines").cast("long"), F.coalesce(add("long", "quantity"), F.lit(0)).cast("long").alias("units"),
+        add("decimal(20,2)", "subtotal").alias("total"), "sold")
+    taken = (decided.filter(ok).select(F.explode("_wanted").alias("one")).select("one.*")
+             .groupBy(*pair).agg(F.sum("quantity").alias("_taken")))
+    after = (inventory.join(taken, pair, "left")
+             .withColumn("count", (F.col("count") - F.coalesce("_taken", F.lit(0))).cast("long")).drop("_taken"))
+    return result, after
+
+
+def _checkout_in_rounds(baskets: DataFrame, shelved: DataFrame) -> DataFrame:
+    """Add ``reason`` (NULL if accepted) to ``baskets`` without gathering a shop's baskets anywhere.
+
+    Running totals per (shop, item) in basket order assume every earlier basket is accepted, the most stock they could use:
 
     1. a basket needing more of an item than is left now never fits later
        (stock only falls): it fails;
@@ -304,30 +376,17 @@ def checkout_baskets(lines: DataFrame, inventory: DataFrame, items: DataFrame) -
     Stock falls by the accepted needs and the undecided baskets go to the next
     round. The earliest undecided basket is always settled, so the rounds end;
     they are few because most baskets are settled by the first one.
-    Returns (one row per basket, stock after). ``sold`` lists an accepted
-    basket's lines with price and subtotal; ``total`` is their sum.
     """
-    spark = lines.sparkSession
-    checkpoint_dir(spark)
-    unique = lines.dropDuplicates(["seq"])
     pair = ["vendor_id", "item_id"]
-    baskets = unique.groupBy("basket_id").agg(
-        F.min("seq").alias("first_seq"), F.min_by("vendor_id", "seq").alias("_bvendor"),
-        F.count(F.lit(1)).alias("lines"))
-    shelf = inventory.select(*pair, F.lit(True).alias("_shelved"))
-    wanted = F.coalesce(F.col("quantity") > 0, F.lit(False))
-    checked = unique.join(shelf, pair, "left")
-    static = checked.groupBy("basket_id").agg(
-        F.when(F.count_if(wanted) == 0, "empty_basket")
-        .when(F.count_if(wanted & F.col("_shelved").isNull()) > 0, "not_shelved").alias("_static")) \
-        .filter(F.col("_static").isNotNull())
-    need = (checked.filter(wanted).join(static, "basket_id", "left_anti").join(baskets, "basket_id")
-            .groupBy("basket_id", "first_seq", "_bvendor", *pair).agg(F.sum("quantity").alias("need"))
-            .checkpoint(eager=True))
-    stock = inventory.select(*pair, F.col("count").alias("_left")).checkpoint(eager=True)
-    accepted, short = [], []
-    todo = need
-    while True:
+    wanted = baskets.select("basket_id", "first_seq", F.explode("_wanted").alias("one")).select(
+        "basket_id", "first_seq", *[f"one.{c}" for c in [*pair, "quantity"]])
+    need = stored(wanted.groupBy("basket_id", "first_seq", *pair).agg(F.sum("quantity").alias("need"))
+                  .join(shelved, pair, "left_outer").withColumn("_bare", F.col("count").isNull()))
+    bare = need.filter("_bare").select("basket_id").distinct()
+    todo = need.join(bare, "basket_id", "left_anti").select("basket_id", "first_seq", *pair, "need")
+    stock = shelved.select(*pair, F.col("count").alias("_left"))
+    found = [bare.withColumn("_reason", F.lit("not_shelved"))]
+    while not todo.isEmpty():
         cur = todo.join(stock, pair)
         hopeless = cur.filter(F.col("need") > F.col("_left")).select("basket_id").distinct()
         rest = cur.join(hopeless, "basket_id", "left_anti")
@@ -337,42 +396,19 @@ def checkout_baskets(lines: DataFrame, inventory: DataFrame, items: DataFrame) -
         rest = rest.join(tainted, "basket_id")
         first_tainted = rest.filter(F.col("_tainted") == 1).groupBy(*pair).agg(
             F.min("first_seq").alias("_first_tainted"))
-        # Each round's results are checkpointed so that plans stay one round deep.
-        rest = rest.join(first_tainted, pair, "left").checkpoint(eager=True)
-        ok_now = rest.filter(F.col("_tainted") == 0).select("basket_id").distinct().checkpoint(eager=True)
-        failed = rest.filter(F.col("_over") & (F.col("first_seq") == F.col("_first_tainted"))).select(
-            "basket_id").distinct()
-        short_now = failed.unionByName(hopeless).distinct().checkpoint(eager=True)
-        accepted.append(ok_now)
-        short.append(short_now)
-        taken = rest.join(ok_now, "basket_id", "left_semi").groupBy(*pair).agg(F.sum("need").alias("_taken"))
-        stock = (stock.join(taken, pair, "left")
-                 .select(*pair, (F.col("_left") - F.coalesce("_taken", F.lit(0))).alias("_left"))
-                 .checkpoint(eager=True))
-        todo = (todo.join(ok_now, "basket_id", "left_anti").join(short_now, "basket_id", "left_anti")
-                .checkpoint(eager=True))
-        if todo.isEmpty():
-            break
-    ok_ids = reduce(DataFrame.unionByName, accepted).withColumn("_ok", F.lit(True)).checkpoint(eager=True)
-    short_ids = reduce(DataFrame.unionByName, short).withColumn("_short", F.lit(True)).checkpoint(eager=True)
-    final_stock = stock
-    price = items.select("item_id", "price")
-    subtotal = (F.col("quantity") * F.coalesce("price", F.lit(0))).cast("decimal(20,2)")
-    line = F.struct("seq", "item_id", "quantity", "price", subtotal.alias("subtotal"))
-    amounts = (unique.filter(wanted).join(ok_ids, "basket_id").join(price, "item_id", "left")
-               .groupBy("basket_id").agg(F.sum("quantity").alias("_units"), F.sum(subtotal).alias("_total"),
-                                         F.sort_array(F.collect_list(line)).alias("sold")))
-    reason = F.coalesce(F.col("_static"), F.when(F.col("_short").isNotNull(), F.lit("short_stock")))
-    result = (baskets.join(static, "basket_id", "left").join(ok_ids, "basket_id", "left")
-              .join(short_ids, "basket_id", "left").join(amounts, "basket_id", "left")
-              .select("basket_id", F.col("_bvendor").alias("vendor_id"), "first_seq",
-                      F.when(F.col("_ok").isNotNull(), "accepted").otherwise("rejected").alias("status"),
-                      F.when(F.col("_ok").isNull(), reason).alias("reason"), F.col("lines").cast("long"),
-                      F.coalesce("_units", F.lit(0)).cast("long").alias("units"),
-                      F.col("_total").cast("decimal(20,2)").alias("total"), "sold"))
-    after = (inventory.join(final_stock, pair, "left")
-             .withColumn("count", F.coalesce("_left", "count").cast("long")).drop("_left"))
-    return result, after
+        # Each round's results are stored so that plans stay one round deep.
+        rest = stored(rest.join(first_tainted, pair, "left"))
+        failed = rest.filter(F.col("_over") & (F.col("first_seq") == F.col("_first_tainted"))).select("basket_id")
+        verdicts = stored(rest.filter(F.col("_tainted") == 0).select("basket_id").distinct().withColumn(
+            "_reason", F.lit(None).cast("string")).unionByName(
+            failed.unionByName(hopeless).distinct().withColumn("_reason", F.lit("short_stock"))))
+        found.append(verdicts)
+        taken = rest.join(verdicts.filter("_reason IS NULL"), "basket_id", "left_semi").groupBy(*pair).agg(
+            F.sum("need").alias("_taken"))
+        stock = stored(stock.join(taken, pair, "left").select(*pair, (F.col("_left") - F.coalesce("_taken", F.lit(0))).alias("_left")))
+        todo = stored(todo.join(verdicts, "basket_id", "left_anti"))
+    reason = F.when(F.size("_wanted") == 0, "empty_basket").otherwise(F.col("_reason"))
+    return baskets.join(reduce(DataFrame.unionByName, found), "basket_id", "left").withColumn("reason", reason).drop("_reason")
 
 
 def submit_restock_requests(events: DataFrame, requests: DataFrame, vendors: DataFrame

@@ -8,6 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from parkline.functions import ordering
 from parkline.functions.ordering import into_blocks, running
 from parkline.operators import admissions, inventory, maintenance, memberships, ride_status
 
@@ -114,6 +115,51 @@ def test_restock_fold_matches_the_trigger(spark):
     assert {(r.item_id): (r["count"], r.pending) for r in final.collect()} == {1: (5, 45), 2: (7, 25)}
 
 
+def test_busy_keys_are_spread_over_tasks_with_the_same_results(spark, many_blocks, monkeypatch):
+    monkeypatch.setattr(ordering, "BUSY", 1)
+    test_ordered_debit_equals_a_sequential_loop(spark, many_blocks)
+    test_destock_rejects_consume_nothing(spark)
+    test_restock_fold_matches_the_trigger(spark)
+    test_checkout_baskets_equal_a_sequential_loop(spark, 3, 25)
+
+
+def test_baskets_of_several_shops_fail_whole(spark):
+    stock = spark.createDataFrame([(1, 1, 5), (1, 2, 1), (1, 3, 2)], "item_id long, vendor_id long, count long")
+    items = spark.sql("SELECT 1L AS item_id, 2.50BD AS price")
+    lines = [(1, "a", 1, 1, 4), (2, "a", 2, 1, 2), (3, "b", 1, 1, 3), (4, "c", 2, 1, 1), (5, "c", 1, 1, 2), (6, "d", 3, 1, 2), (7, "e", 3, 1, 1)]
+    baskets, after = inventory.checkout_baskets(
+        spark.createDataFrame(lines, "seq long, basket_id string, vendor_id long, item_id long, quantity long"), stock, items)
+    assert {r.basket_id: r.reason for r in baskets.collect()} == {"a": "short_stock", "b": None, "c": None, "d": None, "e": "short_stock"}
+    assert {r.vendor_id: r["count"] for r in after.collect()} == {1: 0, 2: 0, 3: 0}
+
+
+def test_a_product_listed_twice_is_debited_once(spark):
+    stock = spark.createDataFrame([(1, 1, 3), (2, 1, 1)], "item_id long, vendor_id long, count long")
+    items = spark.sql("SELECT 1L AS item_id, 2.50BD AS price UNION ALL SELECT 1L, 2.50BD")
+    lines = spark.createDataFrame([(1, "a", 1, 1, 2), (2, "a", 1, 2, 1)],
+                                  "seq long, basket_id string, vendor_id long, item_id long, quantity long")
+    baskets, after = inventory.checkout_baskets(lines, stock, items)
+    (row,) = baskets.collect()
+    assert (row.status, row.lines, len(row.sold), float(row.total)) == ("accepted", 2, 3, 10.0)
+    assert {r.item_id: r["count"] for r in after.collect()} == {1: 1, 2: 0}
+
+
+def test_stock_folds_write_their_rows_once(spark, tmp_path):
+    before = spark.sparkContext.getCheckpointDir()
+    spark.sparkContext.setCheckpointDir(str(tmp_path))
+    try:
+        lines = spark.range(60_000).selectExpr("id AS seq", "CAST(id AS string) AS basket_id", "id % 50 AS vendor_id",
+                                               "id % 20000 AS item_id", "id % 7 + 1 AS quantity")
+        stock = lines.select("vendor_id", "item_id").distinct().selectExpr("*", "9L AS count")
+        for job in (lambda: inventory.destock(lines, stock)[0],
+                    lambda: inventory.checkout_baskets(lines, stock, spark.sql("SELECT 1L AS item_id, 1.00BD AS price"))[0]):
+            written = sum(f.stat().st_size for f in tmp_path.rglob("*") if f.is_file())
+            assert job().count() == 60_000
+            assert sum(f.stat().st_size for f in tmp_path.rglob("*") if f.is_file()) - written < 60_000 * 80
+    finally:
+        spark.sparkContext.setCheckpointDir(before)
+
+
 def test_payment_methods_equal_a_sequential_loop(spark):
     rng = random.Random(11)
     # Made-up payment methods: labels only, no real card data.
